@@ -205,9 +205,20 @@ def rank_percentile_table(df: DataFrame, columns: Sequence[str], buckets: int =
     return scored.select("metric", "x", score.alias("score"))
 
 
-def rank_percentiles(df: DataFrame, columns: dict[str, str], buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Add an average-rank percentile (0-100] column for each ``{out: source}`` pair."""
+def rank_percentiles(df: DataFrame, columns: dict[str, str], buckets: int = RANK_BUCKETS,
+                     materialise: bool = True) -> DataFrame:
+    """Add an average-rank percentile (0-100] column for each ``{out: source}`` pair.
+
+    With ``materialise`` the input and the per-value score table are checkpointed
+    once, so the joins that attach each score read them instead of replaying them.
+    """
+    from sellerscope.session import cut
+
+    if materialise:
+        df = cut(df)
     table = rank_percentile_table(df, list(columns.values()), buckets)
+    if materialise:
+        table = cut(table)
     out = df
     for target, source in columns.items():
         lookup = table.where(F.col("metric") == F.lit(source)).select(

@@ -47,7 +47,7 @@ def item_facts(tables: RawTables) -> DataFrame:
         .dropDuplicates()
         .withColumn("review_score", no_nan("review_score"))
     )
-    buyers = tables.buyers.select("customer_id", "customer_unique_id").dropDuplicates(["customer_id"])
+    buyers = tables.buyers.select("customer_id", "customer_unique_id")
     return (
         lines.join(orders, "order_id")
         .join(reviews, "order_id", "left")

@@ -23,7 +23,9 @@ from sellerscope.sources.tables import RawTables, parse_order_times
 
 def order_review_rollup(order_reviews: DataFrame) -> DataFrame:
     """Per order: mean of its non-null scores (unclipped) and its distinct review ids."""
-    reviews = order_reviews.where(F.col("order_id").isNotNull()).dropDuplicates()
+    # Hash-partition by order once: the de-duplication and both aggregation levels of
+    # the distinct count reuse it, and so does the later join on order_id.
+    reviews = order_reviews.where(F.col("order_id").isNotNull()).repartition("order_id").dropDuplicates()
     return reviews.groupBy("order_id").agg(
         F.avg(no_nan("review_score")).alias("review_score"),
         F.countDistinct("review_id").cast("bigint").alias("review_count"),
@@ -32,9 +34,8 @@ def order_review_rollup(order_reviews: DataFrame) -> DataFrame:
 
 def translate_categories(products: DataFrame, category_translation: DataFrame) -> DataFrame:
     """English category of each product; the source name when it has no translation."""
-    translation = category_translation.select(
-        "product_category_name", "product_category_name_english"
-    ).dropDuplicates(["product_category_name"])
+    # product_category_name is the translation table's key, so the join cannot fan out.
+    translation = category_translation.select("product_category_name", "product_category_name_english")
     return products.select("product_id", "product_category_name").join(
         translation, "product_category_name", "left"
     ).select(
@@ -71,16 +72,14 @@ def order_seller_rollup(tables: RawTables) -> DataFrame:
     )
 
 
-def order_delivery_features(order_headers: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Per order: delivered flag, delivery days, delay, clipped delay, late days, on-time."""
+def delivery_columns(o: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Add delivery features to parsed order headers."""
     t = settings.thresholds
-    o = parse_order_times(order_headers)
     delivered_at = F.col("order_delivered_customer_date")
     delay = days_between(delivered_at, "order_estimated_delivery_date")
     is_delivered = F.coalesce(F.col("order_status") == F.lit("delivered"), F.lit(False)) & delivered_at.isNotNull()
     return o.select(
-        "order_id",
-        "order_status",
+        "*",
         is_delivered.alias("is_delivered"),
         days_between(delivered_at, "order_purchase_timestamp").alias("delivery_days"),
         delay.alias("delay_days"),
@@ -96,16 +95,23 @@ def order_delivery_features(order_headers: DataFrame, settings: Settings = DEFAU
     )
 
 
+DELIVERY_COLUMNS = (
+    "order_id", "order_status", "is_delivered", "delivery_days", "delay_days", "delay_days_clipped",
+    "late_days", "on_time_delivery",
+)
+
+
+def order_delivery_features(order_headers: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per order: delivered flag, delivery days, delay, clipped delay, late days, on-time."""
+    return delivery_columns(parse_order_times(order_headers), settings).select(*DELIVERY_COLUMNS)
+
+
 def valid_orders(order_headers: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Orders with a valid purchase time, with their month and delivery features."""
-    times = parse_order_times(order_headers).select(
-        "order_id", "customer_id", "order_purchase_timestamp"
-    )
-    delivery = order_delivery_features(order_headers, settings)
-    return (
-        times.join(delivery, "order_id")
-        .where(F.col("order_purchase_timestamp").isNotNull())
-        .withColumn("order_month", F.trunc("order_purchase_timestamp", "month"))
+    o = parse_order_times(order_headers).where(F.col("order_purchase_timestamp").isNotNull())
+    return delivery_columns(o, settings).select(
+        *DELIVERY_COLUMNS, "customer_id", "order_purchase_timestamp",
+        F.trunc("order_purchase_timestamp", "month").alias("order_month"),
     )
 
 
@@ -120,15 +126,23 @@ def with_repeat_sequence(pairs: DataFrame) -> DataFrame:
         "seller_id", "customer_unique_id", F.when(buyer.isNull(), F.col("order_id"))
     ).orderBy("order_purchase_timestamp", "order_id")
     number = F.when(buyer.isNotNull(), F.row_number().over(w)).cast("bigint")
-    return pairs.withColumn("customer_seller_order_number", number).withColumn(
+    out = pairs.withColumn("customer_seller_order_number", number).withColumn(
         "is_repeat_order", F.coalesce(F.col("customer_seller_order_number") > 1, F.lit(False))
     )
+    if "order_month" in pairs.columns:
+        # The buyer's first order with this seller in this month: counting these gives
+        # distinct buyers per seller-month without a second distinct aggregation.
+        prev_month = F.lag("order_month").over(w)
+        out = out.withColumn(
+            "first_in_month",
+            buyer.isNotNull() & (prev_month.isNull() | (prev_month != F.col("order_month"))),
+        )
+    return out
 
 
 def _pairs_with_buyer(tables: RawTables, rollup: DataFrame, orders: DataFrame) -> DataFrame:
-    buyers = tables.buyers.select("customer_id", "customer_unique_id", "customer_state").dropDuplicates(
-        ["customer_id"]
-    )
+    # customer_id is the buyers key, so the join cannot fan out.
+    buyers = tables.buyers.select("customer_id", "customer_unique_id", "customer_state")
     return rollup.join(orders, "order_id").join(buyers, "customer_id", "left")
 
 
@@ -175,11 +189,16 @@ FACT_COLUMNS = (
 
 def order_seller_facts(tables: RawTables, settings: Settings = DEFAULT) -> DataFrame:
     """The order-seller fact table: one row per (order, seller) of a valid order."""
+    return fact_rows(tables, settings).select(*FACT_COLUMNS)
+
+
+def fact_rows(tables: RawTables, settings: Settings = DEFAULT) -> DataFrame:
+    """Order-seller facts plus the buyer's first-in-month flag used by the monthly rollup."""
     t = settings.thresholds
     rollup = order_seller_rollup(tables)
     orders = valid_orders(tables.order_headers, settings)
     reviews = order_review_rollup(tables.order_reviews)
-    merchants = tables.merchants.select("seller_id", "seller_city", "seller_state").dropDuplicates(["seller_id"])
+    merchants = tables.merchants.select("seller_id", "seller_city", "seller_state")
     facts = (
         _pairs_with_buyer(tables, rollup.join(reviews, "order_id", "left"), orders)
         .join(merchants, "seller_id", "left")
@@ -193,4 +212,4 @@ def order_seller_facts(tables: RawTables, settings: Settings = DEFAULT) -> DataF
             F.when(F.col("review_score").isNotNull(), (F.col("review_score") <= t.bad_review_max).cast("double")),
         )
     )
-    return with_repeat_sequence(facts).select(*FACT_COLUMNS)
+    return with_repeat_sequence(facts).select(*FACT_COLUMNS, "first_in_month")

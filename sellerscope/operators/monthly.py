@@ -45,6 +45,17 @@ MONTHLY_COLUMNS = (
 )
 
 
+def unique_buyers(facts: DataFrame):
+    """Distinct non-null buyers of a seller-month.
+
+    With the fact table's first-in-month flag this is a plain count (no second
+    shuffle); on any other input it is an exact distinct count.
+    """
+    if "first_in_month" in facts.columns:
+        return F.count_if(F.col("first_in_month")).cast("bigint")
+    return F.countDistinct("customer_unique_id").cast("bigint")
+
+
 def aggregate_seller_months(facts: DataFrame) -> DataFrame:
     """The 18 per seller-month aggregates of the order-seller facts."""
     zero = F.lit(0.0)
@@ -55,7 +66,7 @@ def aggregate_seller_months(facts: DataFrame) -> DataFrame:
         money_total("gmv").alias("gmv"),
         # (order_id, seller_id) is the fact key, so order ids are distinct within a seller-month.
         F.count("order_id").cast("bigint").alias("order_count"),
-        F.countDistinct("customer_unique_id").cast("bigint").alias("unique_customers"),
+        unique_buyers(facts).alias("unique_customers"),
         F.coalesce(F.sum("item_count"), F.lit(0)).cast("bigint").alias("item_count"),
         (F.sum(money("gmv")).cast("double") / F.count("gmv")).alias("avg_order_value"),
         (F.sum(money("freight_value")).cast("double") / F.count("freight_value")).alias("avg_freight_value"),

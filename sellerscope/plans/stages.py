@@ -34,7 +34,7 @@ class Stages:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return facts_ops.order_seller_facts(self.tables, self.settings)
+        return facts_ops.fact_rows(self.tables, self.settings)
 
     @cached_property
     def monthly(self) -> DataFrame:
