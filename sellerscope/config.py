@@ -80,6 +80,8 @@ class SegmentSettings:
     restarts: int = 20
     seed: int = 42
     max_iter: int = 300
+    # Seeded starts fitted at the same time (concurrent Spark jobs).
+    parallel_starts: int = 4
     features: tuple = (
         "fulfillment_score",
         "satisfaction_score",
@@ -111,6 +113,8 @@ class ForestSettings:
     seed: int = 42
     max_depth: int = 30
     max_bins: int = 256
+    # Memory for split statistics per pass: more lets one pass grow more nodes at once.
+    max_memory_mb: int = 2048
     features: tuple = (
         "delivered_rate",
         "on_time_rate",

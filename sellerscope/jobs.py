@@ -342,3 +342,82 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("order_headers", "order_items", "order_reviews", "buyers", "merchants")
     stored = {n: spark.read.parquet(table_ops.table_path(data_dir, n)) for n in names}
     return explore.table_shapes(stored, _item_facts(spark, data_dir))
+
+
+# ---------------------------------------------------------------- batch, exports and reports
+
+def result_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The seven result tables as their own jobs return them, from one set of shared stages."""
+    stages = _stages(spark, data_dir)
+    views = SellerViews(stages)
+    learned = SellerViews(stages, learned=True)
+    learned._cache["snapshot_metrics"] = views.snapshot_metrics
+    return {
+        "seller_month_metrics": stages.monthly,
+        "health_scores": stages.scores,
+        "segment_merchants": segments.segment_merchants(learned.snapshot, learned.actions, learned.segments),
+        "feature_importance": drivers.feature_importance(stages.scored),
+        "regression_summaries": drivers.regression_summaries(drivers.regression_sample(stages.scored)),
+        "dashboard_dataset": views.dashboard,
+        "interventions": segments.interventions(views.snapshot, views.actions, views.segments),
+    }
+
+
+def export_result_tables(spark: SparkSession, data_dir: str, result_location: str | None = None) -> DataFrame:
+    from sellerscope.session import work_location
+    from sellerscope.sources import exports
+
+    location = result_location or work_location(spark, "results")
+    return exports.export_tables(result_tables(spark, data_dir), location)
+
+
+def reload_exported_tables(spark: SparkSession, data_dir: str, result_location: str | None = None) -> DataFrame:
+    """Export the result tables (unless a folder of exports is given), then read them back typed."""
+    from sellerscope.session import work_location
+    from sellerscope.sources import exports
+
+    if result_location is None:
+        result_location = work_location(spark, "results")
+        exports.export_tables(result_tables(spark, data_dir), result_location)
+    return exports.reload_counts(spark, result_location)
+
+
+def seller_health_batch(spark: SparkSession, data_dir: str, result_location: str | None = None,
+                        report_location: str | None = None) -> DataFrame:
+    from sellerscope.plans import batch
+    from sellerscope.session import work_location
+
+    return batch.seller_health_batch(
+        spark, data_dir, result_location or work_location(spark, "results"),
+        report_location or work_location(spark, "reports"),
+    )
+
+
+def export_report_json(spark: SparkSession, data_dir: str, report_location: str | None = None) -> DataFrame:
+    """The report payload on learned segments, written by a batch run."""
+    from sellerscope.plans import batch
+    from sellerscope.session import work_location
+
+    results = work_location(spark, "results")
+    report = report_location or work_location(spark, "reports")
+    run = batch.HealthBatch(spark, data_dir, results, report)
+    run.run()
+    from sellerscope.sources import exports
+
+    manifest = exports.read_payload_manifest(spark, report)
+    rows = [(name, int(info["record_count"])) for name, info in manifest["reports"].items()]
+    return exports.counts_frame(spark, rows, "report_name", "record_count")
+
+
+def dashboard_report_build(spark: SparkSession, data_dir: str, result_location: str | None = None,
+                           report_location: str | None = None) -> DataFrame:
+    """Batch run (unless exports are given), then the analysts' page from the reloaded exports."""
+    from sellerscope.plans import batch, report_page
+    from sellerscope.session import work_location
+
+    if result_location is None:
+        result_location = work_location(spark, "results")
+        batch.HealthBatch(spark, data_dir, result_location, work_location(spark, "reports")).run(
+            until="regression_summaries"
+        )
+    return report_page.dashboard_report_build(spark, result_location, report_location or work_location(spark, "page"))

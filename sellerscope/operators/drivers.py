@@ -47,6 +47,9 @@ def feature_importance(scored: DataFrame, settings: Settings = DEFAULT) -> DataF
         seed=f.seed,
         subsamplingRate=1.0,
         bootstrap=True,
+        maxMemoryInMB=f.max_memory_mb,
+        cacheNodeIds=True,
+        checkpointInterval=10,
         featuresCol="features",
         labelCol="label",
     ).fit(vectors)

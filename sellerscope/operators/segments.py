@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -54,13 +56,15 @@ def learned_clusters(features: DataFrame, snapshot: DataFrame, settings: Setting
     )
     vectors = cut(vectors)
     k = cluster_count(vectors.count(), settings, n_clusters)
-    best, best_cost = None, None
-    for attempt in range(s.restarts):
+    def fit(attempt: int):
         model = KMeans(k=k, seed=s.seed + attempt, maxIter=s.max_iter, tol=0.0, featuresCol="features",
                        predictionCol="raw_cluster").fit(vectors)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
+        return model.summary.trainingCost, attempt, model
+
+    with ThreadPoolExecutor(max_workers=max(1, s.parallel_starts)) as pool:
+        fits = list(pool.map(fit, range(s.restarts)))
+    # Lowest within-cluster sum of squares; the earliest start wins a tie.
+    best = min(fits, key=lambda f: (f[0], f[1]))[2]
     assigned = best.transform(vectors).select("seller_id", "raw_cluster")
     order = (
         assigned.join(snapshot.select("seller_id", "health_score"), "seller_id")
