@@ -37,7 +37,9 @@ def feature_importance(scored: DataFrame, settings: Settings = DEFAULT) -> DataF
     f = settings.forest
     feats = list(f.features)
     data = forest_training_set(scored, settings)
-    vectors = cut(VectorAssembler(inputCols=feats, outputCol="features").transform(data).select("features", "label"))
+    assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(data).select("features", "label")
+    # One partition per core: each pass merges one statistics array per partition.
+    vectors = cut(assembled.repartition(scored.sparkSession.sparkContext.defaultParallelism))
     model = RandomForestRegressor(
         numTrees=f.num_trees,
         minInstancesPerNode=f.min_rows_per_leaf,
