@@ -1,8 +1,9 @@
 """Result tables as headed CSV folders, their typed reload, and the report JSON payload.
 
-CSV is written and read with the same RFC 4180 options (quote and escape ``"``,
-multi-line fields), so texts with commas, quotes or line breaks survive, NULL is
-an empty field, and doubles are printed in their shortest exact form.
+CSV is written and read with RFC 4180 quoting (quote and escape ``"``,
+multi-line fields, no trimming), so texts with commas, quotes, padding or line
+breaks survive; NULL is an empty field, an empty text is ``""``, and doubles are
+printed in their shortest exact form.
 """
 
 from __future__ import annotations
@@ -15,7 +16,13 @@ from pyspark.sql import functions as F
 
 from sellerscope.sources import storage
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": ""}
+_COMMON = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+           "ignoreTrailingWhiteSpace": "false"}
+# NULL is an unquoted empty field and an empty text is a quoted one ("").
+WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""', "quoteAll": "false"}
+# On reading, an unquoted empty field maps to the parser's null marker, which is
+# set to a value no field holds, so that a quoted "" stays an empty text.
+READ_OPTIONS = {**_COMMON, "multiLine": "true", "nullValue": "\u0000", "emptyValue": ""}
 
 # Declared column types of each exported result table.
 RESULT_SCHEMAS = {
@@ -70,12 +77,12 @@ def table_folder(location: str, name: str) -> str:
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Replace the folder with the table as headed CSV."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, name: str, strict: bool = True) -> DataFrame:
     """Read an exported table with its declared types; a value that doesn't fit stops the job."""
-    reader = spark.read.schema(RESULT_SCHEMAS[name]).options(**CSV_OPTIONS)
+    reader = spark.read.schema(RESULT_SCHEMAS[name]).options(**READ_OPTIONS)
     if strict:
         reader = reader.option("mode", "FAILFAST")
     return reader.csv(folder)
