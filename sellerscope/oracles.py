@@ -1,18 +1,21 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+"""Reference SQL (DuckDB dialect) by query name, gathered from the ``*_sql`` modules.
 
-Each statement reads views named after the raw tables. The SQL lives next to
-the query code in ``sql/`` and is compared with the Spark jobs by the tests.
+Each statement reads views named after the raw tables and states what the
+query of the same name returns; the tests compare the Spark jobs with it.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+from sellerscope.operators import facts_sql, reports_sql, scoring_sql
 
-SQL_DIR = Path(__file__).parent / "sql"
 
+def _collect() -> dict[str, str]:
+    out: dict[str, str] = {}
+    for module in (facts_sql, scoring_sql, reports_sql):
+        for name, value in vars(module).items():
+            if name.endswith("_SQL") and name != "TIME_SQL" and isinstance(value, str):
+                out[name[: -len("_SQL")].lower()] = value
+    return out
 
-def _load() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
 
-
-ORACLES = _load()
+ORACLES = _collect()
