@@ -33,8 +33,13 @@ def parse_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_ops.parse_order_times(t.order_headers).drop("customer_id")
 
 
-def raw_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit_ops.raw_input_audit(load_tables(spark, data_dir))
+def raw_input_audit(spark: SparkSession, data_dir: str, quarantine_location: str | None = None) -> DataFrame:
+    """Failure counts by table and reason; the failing rows go to a quarantine table."""
+    from sellerscope.session import work_location
+
+    return audit_ops.raw_input_audit(
+        load_tables(spark, data_dir), quarantine_location or work_location(spark, "quarantine")
+    )
 
 
 # ---------------------------------------------------------------- order facts
