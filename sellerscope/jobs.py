@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerscope.operators import approx, drivers, explore, facts, followup, reports, scoring, segments, snapshot
+from sellerscope.operators import approx, drivers, explore, facts, followup, reports, scoring, segments, snapshot, trends
 from sellerscope.plans.stages import Stages
 from sellerscope.sources import audit as audit_ops
 from sellerscope.sources import tables as table_ops
@@ -124,6 +124,21 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_trend(_stages(spark, data_dir).scored)
 
 
+def seller_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sellers active again N months after their first active month, per first-month cohort."""
+    return trends.seller_cohort_retention(_stages(spark, data_dir).monthly)
+
+
+def category_health_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean health and at-risk share per primary category and month."""
+    return trends.category_health_by_month(_stages(spark, data_dir).scored)
+
+
+def late_delivery_review_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review outcomes per purchase month and bucket of days delivered late."""
+    return trends.late_delivery_review_effect(_stages(spark, data_dir).facts)
+
+
 # ---------------------------------------------------------------- sellers
 
 class SellerViews:
