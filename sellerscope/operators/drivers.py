@@ -10,9 +10,11 @@ x x' e^2 / (1 - h)^2 the same way.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
@@ -23,6 +25,10 @@ from sellerscope.functions.columns import finite
 from sellerscope.functions.stats import median_impute
 from sellerscope.session import cut
 
+# The per-partition sums run in Python workers. Shipping this module's functions by
+# value lets the workers run them without the package installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def forest_training_set(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The ten forest features, median-imputed, with the health score as label."""
