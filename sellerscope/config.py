@@ -112,9 +112,8 @@ class ForestSettings:
     min_rows_per_leaf: int = 20
     seed: int = 42
     max_depth: int = 30
-    # Split candidates per feature: 128 gave the same importances as 256 (within
-    # 0.003) at half the time; the split statistics grow linearly with it.
-    max_bins: int = 128
+    # Split candidates per feature.
+    max_bins: int = 256
     # Memory for split statistics per pass. Larger groups mean fewer passes but
     # bigger arrays to merge per pass; 512 MB was fastest on 12k seller-months.
     max_memory_mb: int = 512

@@ -192,16 +192,19 @@ def order_seller_facts(tables: RawTables, settings: Settings = DEFAULT) -> DataF
     return fact_rows(tables, settings).select(*FACT_COLUMNS)
 
 
-def fact_rows(tables: RawTables, settings: Settings = DEFAULT) -> DataFrame:
-    """Order-seller facts plus the buyer's first-in-month flag used by the monthly rollup."""
+def fact_rows(tables: RawTables, settings: Settings = DEFAULT, places: bool = True) -> DataFrame:
+    """Order-seller facts plus the buyer's first-in-month flag used by the monthly rollup.
+
+    Repeat orders are numbered before the sellers' places are joined, so the window deals
+    rows out by seller and buyer and a large seller is spread over many tasks. Without
+    ``places`` the sellers' city and state are left out.
+    """
     t = settings.thresholds
     rollup = order_seller_rollup(tables)
     orders = valid_orders(tables.order_headers, settings)
     reviews = order_review_rollup(tables.order_reviews)
-    merchants = tables.merchants.select("seller_id", "seller_city", "seller_state")
     facts = (
         _pairs_with_buyer(tables, rollup.join(reviews, "order_id", "left"), orders)
-        .join(merchants, "seller_id", "left")
         .withColumn("review_score", clip("review_score", *t.review_clip))
         .withColumn(
             "good_review",
@@ -212,4 +215,8 @@ def fact_rows(tables: RawTables, settings: Settings = DEFAULT) -> DataFrame:
             F.when(F.col("review_score").isNotNull(), (F.col("review_score") <= t.bad_review_max).cast("double")),
         )
     )
-    return with_repeat_sequence(facts).select(*FACT_COLUMNS, "first_in_month")
+    numbered = with_repeat_sequence(facts)
+    if not places:
+        return numbered.select(*(c for c in FACT_COLUMNS if c not in ("seller_city", "seller_state")), "first_in_month")
+    merchants = tables.merchants.select("seller_id", "seller_city", "seller_state")
+    return numbered.join(merchants, "seller_id", "left").select(*FACT_COLUMNS, "first_in_month")

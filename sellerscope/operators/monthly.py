@@ -59,9 +59,9 @@ def unique_buyers(facts: DataFrame):
 def aggregate_seller_months(facts: DataFrame) -> DataFrame:
     """The 18 per seller-month aggregates of the order-seller facts."""
     zero = F.lit(0.0)
+    places = [c for c in ("seller_state", "seller_city") if c in facts.columns]
     return facts.groupBy("seller_id", "order_month").agg(
-        mode_or_unknown("seller_state").alias("seller_state"),
-        mode_or_unknown("seller_city").alias("seller_city"),
+        *(mode_or_unknown(c).alias(c) for c in places),
         mode_or_unknown("primary_category").alias("primary_category"),
         money_total("gmv").alias("gmv"),
         # (order_id, seller_id) is the fact key, so order ids are distinct within a seller-month.
@@ -103,6 +103,14 @@ def add_momentum(monthly: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return out.select(*MONTHLY_COLUMNS)
 
 
-def seller_month_metrics(facts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """One row per seller and active month; idle months have no row."""
-    return add_momentum(aggregate_seller_months(facts), settings)
+def seller_month_metrics(facts: DataFrame, settings: Settings = DEFAULT, merchants: DataFrame | None = None) -> DataFrame:
+    """One row per seller and active month; idle months have no row.
+
+    Facts without the sellers' places get them from ``merchants`` after the aggregation,
+    where a large seller has one row per month instead of one per order.
+    """
+    monthly = aggregate_seller_months(facts)
+    if merchants is not None:
+        places = merchants.select("seller_id", "seller_state", "seller_city")
+        monthly = monthly.join(places, "seller_id", "left").fillna("Unknown", ["seller_state", "seller_city"])
+    return add_momentum(monthly, settings)

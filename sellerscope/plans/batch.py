@@ -62,7 +62,10 @@ class HealthBatch:
         text = storage.read_text(self.spark, self._record_path(stage))
         if not text:
             return False
-        rec = json.loads(text)
+        try:
+            rec = json.loads(text)
+        except ValueError:  # the run stopped while writing the record
+            return False
         if rec.get("status") != "done" or rec.get("fingerprint") != self.fingerprint:
             return False
         if stage == "report_payload":
@@ -84,7 +87,7 @@ class HealthBatch:
         df = build()
         exports.write_csv(df.select(*_columns(stage)), folder)
         out = exports.read_csv(self.spark, folder, stage)
-        self._mark(stage, "done", out.count())
+        self._mark(stage, "done", exports.read_through(out))
         self.ran.append(stage)
         return out
 

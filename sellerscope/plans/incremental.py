@@ -37,7 +37,9 @@ def changed_rows(stored: DataFrame, current: RawTables, settings: Settings = DEF
     This is a full recomputation; it only limits what is rewritten. Pass the
     arrived rows to ``upsert_seller_months`` to recompute just the touched sellers.
     """
-    rebuilt = monthly_ops.seller_month_metrics(facts_ops.fact_rows(current, settings), settings)
+    rebuilt = monthly_ops.seller_month_metrics(
+        facts_ops.fact_rows(current, settings, places=False), settings, current.merchants
+    )
     cols = list(monthly_ops.MONTHLY_COLUMNS)
     unchanged = stored.select(*cols).intersect(rebuilt.select(*cols))
     changed = rebuilt.select(*cols).join(unchanged.select(*KEY), KEY, "left_anti")
@@ -67,7 +69,9 @@ def upsert_seller_months(stored: DataFrame, current: RawTables, arrived: RawTabl
         order_headers=current.order_headers.join(seller_orders, "order_id", "left_semi"),
         order_reviews=current.order_reviews.join(seller_orders, "order_id", "left_semi"),
     )
-    rebuilt = monthly_ops.seller_month_metrics(facts_ops.fact_rows(scoped, settings), settings)
+    rebuilt = monthly_ops.seller_month_metrics(
+        facts_ops.fact_rows(scoped, settings, places=False), settings, scoped.merchants
+    )
     fresh = rebuilt.join(first_month, "seller_id").where(F.col("order_month") >= F.col("from_month")).drop(
         "from_month"
     )

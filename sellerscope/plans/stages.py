@@ -38,7 +38,9 @@ class Stages:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return self._keep(monthly_ops.seller_month_metrics(self.facts, self.settings))
+        return self._keep(monthly_ops.seller_month_metrics(
+            facts_ops.fact_rows(self.tables, self.settings, places=False), self.settings, self.tables.merchants
+        ))
 
     @cached_property
     def zscores(self) -> DataFrame:

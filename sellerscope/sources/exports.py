@@ -92,6 +92,11 @@ def counts_frame(spark: SparkSession, rows: list[tuple[str, int]], name_col: str
     return spark.createDataFrame(rows, f"{name_col} string, {count_col} bigint")
 
 
+def read_through(df: DataFrame) -> int:
+    """Row count that parses every column, so that a value of the wrong type stops the job."""
+    return df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns))).first()[0]
+
+
 def export_tables(results: dict[str, DataFrame], location: str) -> DataFrame:
     """Write each result under the location and report the row count read back."""
     spark = next(iter(results.values())).sparkSession
@@ -99,7 +104,7 @@ def export_tables(results: dict[str, DataFrame], location: str) -> DataFrame:
     for name, df in results.items():
         folder = table_folder(location, name)
         write_csv(df.select(*[c.split(" ")[0] for c in RESULT_SCHEMAS[name].split(", ")]), folder)
-        rows.append((name, read_csv(spark, folder, name).count()))
+        rows.append((name, read_through(read_csv(spark, folder, name))))
     return counts_frame(spark, rows, "table_name", "row_count")
 
 
@@ -109,7 +114,7 @@ def reload_tables(spark: SparkSession, location: str, names=RELOADED_TABLES) ->
 
 def reload_counts(spark: SparkSession, location: str) -> DataFrame:
     tables = reload_tables(spark, location)
-    return counts_frame(spark, [(n, df.count()) for n, df in tables.items()], "table_name", "row_count")
+    return counts_frame(spark, [(n, read_through(df)) for n, df in tables.items()], "table_name", "row_count")
 
 
 def write_report_payload(reports: dict[str, DataFrame], months: DataFrame, location: str,

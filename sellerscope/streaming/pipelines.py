@@ -187,7 +187,12 @@ def refreshed_facts(lookups: RawTables, headers: DataFrame, lines: DataFrame, re
         order_items=lines.join(scope, "order_id", "left_semi"),
         order_reviews=reviews.join(scope, "order_id", "left_semi"),
     )
-    return facts_ops.order_seller_facts(scoped, settings)
+    facts = facts_ops.order_seller_facts(scoped, settings)
+    # An order in scope can hold lines of another seller whose buyer's history is not in
+    # scope; that seller's row keeps its number.
+    own = facts.join(touched_orders, "order_id", "left_semi")
+    renumbered = facts.join(touched_orders, "order_id", "left_anti").join(pairs, ["seller_id", "customer_unique_id"], "left_semi")
+    return own.unionByName(renumbered)
 
 
 def run_order_seller_facts(spark: SparkSession, sources: dict[str, str], lookups: RawTables, state: str,

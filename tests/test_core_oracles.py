@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from row_checks import assert_same_rows, duck_for
 from sellerscope import jobs
 from sellerscope.operators import facts_sql, scoring_sql
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from sellerscope import jobs
 from sellerscope.sources import exports
 

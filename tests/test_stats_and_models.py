@@ -154,9 +154,13 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
 
 def test_missing_column_is_named(spark, tmp_path, sf_small):
     import shutil
+    from pathlib import Path
 
     target = tmp_path / "tables"
-    shutil.copytree(sf_small, target, ignore=shutil.ignore_patterns("products.parquet"))
+    target.mkdir()
+    for table in Path(sf_small).glob("*.parquet"):
+        if table.name != "products.parquet":
+            (shutil.copytree if table.is_dir() else shutil.copyfile)(table, target / table.name)
     spark.read.parquet(f"{sf_small}/products.parquet").drop("product_category_name").write.parquet(
         str(target / "products.parquet"))
     with pytest.raises(MissingInputError, match="product_category_name"):
@@ -165,3 +169,34 @@ def test_missing_column_is_named(spark, tmp_path, sf_small):
     empty.mkdir()
     with pytest.raises(MissingInputError, match="order_headers"):
         load_tables(spark, str(empty))
+
+
+def test_singular_design_gets_the_shortest_solution(spark):
+    import numpy as np
+
+    from sellerscope.operators.drivers import ols_hc3
+
+    rng = np.random.default_rng(4)
+    a, c = rng.normal(size=60), rng.normal(size=60)
+    y = 2 * a + c + rng.normal(size=60)
+    rows = [(float(t), float(u), float(10 * u), float(v), "g") for t, u, v in zip(y, a, c)]
+    fit = ols_hc3(spark.createDataFrame(rows, "y double, a double, b double, c double, f string"), "y", ["a", "b"], ["c"], ["f"])
+    want = np.linalg.pinv(np.column_stack([np.ones(60), a, 10 * a, c])) @ y
+    assert np.allclose([fit["terms"][t][0] for t in ("Intercept", "a", "b", "c")], want)
+
+
+def test_large_seller_is_spread_over_tasks(spark, sf_small):
+    from sellerscope.plans.stages import Stages
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stages = Stages.load(spark, sf_small)
+        stages.materialise = False
+        plan = stages.monthly._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
+    by_buyer = [d for d in dealt if "customer_unique_id" in d.split("), ")[0]]
+    by_month = [d for d in dealt if d.startswith("seller_id") and "order_month" in d.split("), ")[0]]
+    assert by_buyer and by_month

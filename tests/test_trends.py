@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from row_checks import assert_same_rows, duck_for
 from sellerscope import jobs
 from sellerscope.operators import trends
 from sellerscope.operators import trends_sql as T
