@@ -56,7 +56,11 @@ def document_vectors(column: pa.Array, contexts: np.ndarray) -> np.ndarray:
 
 
 def learn_contexts(texts: DataFrame, tasks: int = 8) -> np.ndarray:
-    """Vectors of word buckets: the sums of the random vectors of the words next to them, at length one."""
+    """Vectors of word buckets: the sums of the random vectors of the words next to them, at length one.
+
+    A word beside itself says nothing about its use, and counting it would give repetitive
+    texts in the sample other vectors than those outside it.
+    """
 
     def gather(batches):
         sums, words = np.zeros((BUCKETS, SIZE), np.float32), WordHasher()
@@ -66,7 +70,7 @@ def learn_contexts(texts: DataFrame, tasks: int = 8) -> np.ndarray:
                 buckets, vectors = (hashes % np.uint64(BUCKETS)).astype(np.int64), index_vectors(hashes)
                 inner = np.ones(max(0, len(hashes) - 1), bool)
                 inner[bounds[(bounds > 0) & (bounds < len(hashes))] - 1] = False
-                left = np.flatnonzero(inner)
+                left = np.flatnonzero(inner & (hashes[1:] != hashes[:-1]))
                 np.add.at(sums, buckets[left], vectors[left + 1])
                 np.add.at(sums, buckets[left + 1], vectors[left])
         yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], ["sums"])
