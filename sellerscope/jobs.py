@@ -134,6 +134,11 @@ def category_health_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.category_health_by_month(_stages(spark, data_dir).scored)
 
 
+def state_health_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean health and at-risk share per seller state and month, to spot weak regions."""
+    return trends.state_health_by_month(_stages(spark, data_dir).scored)
+
+
 def late_delivery_review_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review outcomes per purchase month and bucket of days delivered late."""
     return trends.late_delivery_review_effect(_stages(spark, data_dir).facts)

@@ -61,6 +61,15 @@ def category_health_by_month(scored: DataFrame) -> DataFrame:
     )
 
 
+def state_health_by_month(scored: DataFrame) -> DataFrame:
+    """Per month and seller state: sellers, mean health and share of sellers at risk."""
+    return scored.groupBy("order_month_str", "seller_state").agg(
+        F.count("seller_id").cast("bigint").alias("sellers"),
+        F.avg("health_score").alias("avg_health"),
+        (F.count_if(F.col("health_band") == "At-Risk") / F.count("seller_id")).alias("at_risk_share"),
+    )
+
+
 def late_bucket(late_days, edges=LATE_BUCKET_EDGES):
     """(rank, label) of an order's lateness; rank 0 is an unknown delay, 1 on time."""
     late = F.col(late_days) if isinstance(late_days, str) else late_days

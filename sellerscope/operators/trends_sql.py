@@ -30,6 +30,13 @@ SELECT order_month_str, primary_category, count(*)::BIGINT AS active_sellers, av
 FROM month_scores GROUP BY order_month_str, primary_category
 """
 
+STATE_HEALTH_BY_MONTH_SQL = f"""
+WITH {HEALTH_CTES}
+SELECT order_month_str, seller_state, count(DISTINCT seller_id)::BIGINT AS sellers, avg(health_score) AS avg_health,
+       avg(CASE WHEN health_band = 'At-Risk' THEN 1.0 ELSE 0.0 END) AS at_risk_share
+FROM monthly JOIN health USING (seller_id, order_month) GROUP BY order_month_str, seller_state
+"""
+
 LATE_DELIVERY_REVIEW_EFFECT_SQL = f"""
 WITH {FACT_CTES},
 bucketed AS (

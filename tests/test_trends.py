@@ -60,6 +60,7 @@ def test_late_buckets_are_right_closed(spark):
 
 CASES = [
     ("seller_cohort_retention", T.SELLER_COHORT_RETENTION_SQL, ["cohort_month_str", "months_since_first"]),
+    ("state_health_by_month", T.STATE_HEALTH_BY_MONTH_SQL, ["order_month_str", "seller_state"]),
     ("category_health_by_month", T.CATEGORY_HEALTH_BY_MONTH_SQL, ["order_month_str", "primary_category"]),
     ("late_delivery_review_effect", T.LATE_DELIVERY_REVIEW_EFFECT_SQL, ["order_month_str", "late_bucket"]),
 ]
