@@ -5,9 +5,9 @@ None of these funnels a whole column through one task or the driver:
 * Quantiles first bound each wanted rank with an approximate sketch
   (``percentile_approx``, partial-aggregated), then select the exact order
   statistic among the few values inside the bounds.
-* Rank percentiles count each distinct value once (ties collapse map-side),
-  cut the value range into many order-preserving buckets, take running counts
-  inside each bucket and add the counts of earlier buckets.
+* Rank percentiles cut the value range into many order-preserving buckets, rank
+  inside each bucket, with frequent values collapsed to one weighted row, and add
+  the counts of earlier buckets.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerscope.functions.columns import finite
+from sellerscope.session import cut
 
 # Relative rank error of the sketch that brackets each exact quantile.
 SKETCH_ACCURACY = 10000
@@ -170,62 +171,60 @@ def _bucket(x: Column, mean: Column, sd: Column, buckets: int) -> Column:
     return F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
-def rank_percentile_table(df: DataFrame, columns: Sequence[str], buckets: int = RANK_BUCKETS) -> DataFrame:
-    """(metric, x, score) for every distinct non-null value x of each column.
+def rank_percentiles(df: DataFrame, keys: Sequence[str], columns: dict[str, str], buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Add an average-rank percentile (0-100] column for each ``{out: source}`` pair.
 
     score = 100 (values below x + (values equal to x + 1) / 2) / values, over all
-    rows; 50 for every value of a column with a single distinct value.
+    rows with a value; 50 for every value of a column with a single distinct value.
+    ``keys`` identify a row and are never null.
+
+    Rows are ranked inside (column, bucket). A value that fills more than a bucket's
+    fair share of rows enters its bucket as one weighted row, so ties of any size
+    never meet in one task; there are fewer such values than buckets.
     """
-    long = unpivot(df, [], columns, "metric", "x").where(F.col("x").isNotNull())
-    counts = long.groupBy("metric", "x").agg(F.count(F.lit(1)).alias("eq"))
-    meta = counts.groupBy("metric").agg(
-        F.sum("eq").alias("n"),
-        F.count(F.lit(1)).alias("distinct_values"),
-        F.avg("x").alias("mean"),
-        F.stddev_pop("x").alias("sd"),
-    )
-    # meta has one row per metric: a proven-small broadcast.
-    counts = counts.join(F.broadcast(meta), "metric").withColumn(
-        "bucket", _bucket(F.col("x"), F.col("mean"), F.col("sd"), buckets)
+    df = cut(df)
+    measures = {"n": F.count, "mean": F.avg, "sd": F.stddev_pop, "least": F.min, "most": F.max}
+    # One row of numbers, read once, so that every pass below cuts the same buckets.
+    found = df.agg(*[f(source).alias(f"{out}_{m}") for out, source in columns.items() for m, f in measures.items()]).first()
+    number = lambda out, m: F.lit(found[f"{out}_{m}"]).cast("double")
+    values = F.array(*[
+        F.struct(
+            F.lit(out).alias("metric"),
+            F.col(source).cast("double").alias("x"),
+            _bucket(F.col(source), number(out, "mean"), number(out, "sd"), buckets).alias("bucket"),
+            number(out, "n").alias("n"),
+            (number(out, "least") == number(out, "most")).alias("constant"),
+        )
+        for out, source in columns.items()
+    ])
+    long = df.select(F.struct(*keys).alias("row"), F.explode(values).alias("v")).select("row", "v.*").where("x is not null")
+
+    common = cut(
+        long.groupBy("metric", "bucket", "x", "n", "constant").agg(F.count(F.lit(1)).alias("weight"))
+        .where(F.col("weight") * buckets > F.col("n"))
     )
-    within = Window.partitionBy("metric", "bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("below_in_bucket", F.coalesce(F.sum("eq").over(within), F.lit(0)))
-    totals = counts.groupBy("metric", "bucket").agg(F.sum("eq").alias("bucket_rows"))
+    rare = long.join(F.broadcast(common.select("metric", "x")), ["metric", "x"], "left_anti").withColumn("weight", F.lit(1).cast("bigint"))
+    weighted = rare.unionByName(common.withColumn("row", F.lit(None).cast(long.schema["row"].dataType)))
+
     earlier = Window.partitionBy("metric").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("offset", F.coalesce(F.sum("bucket_rows").over(earlier), F.lit(0))).select(
-        "metric", "bucket", "offset"
+    offsets = long.groupBy("metric", "bucket").agg(F.count(F.lit(1)).alias("rows")).select(
+        "metric", "bucket", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset")
     )
-    # At most (metrics x buckets) rows: a proven-small broadcast.
-    scored = counts.join(F.broadcast(offsets), ["metric", "bucket"])
-    score = F.when(F.col("distinct_values") <= 1, F.lit(50.0)).otherwise(
-        F.lit(100.0)
-        * (F.col("offset") + F.col("below_in_bucket") + (F.col("eq") + F.lit(1.0)) / F.lit(2.0))
-        / F.col("n")
+    through = F.sum("weight").over(Window.partitionBy("metric", "bucket").orderBy("x"))
+    equal = F.sum("weight").over(Window.partitionBy("metric", "bucket", "x"))
+    score = F.when(F.col("constant"), 50.0).otherwise(
+        100.0 * (F.col("offset") + F.col("through") - F.col("equal") + (F.col("equal") + 1.0) / 2.0) / F.col("n")
     )
-    return scored.select("metric", "x", score.alias("score"))
-
-
-def rank_percentiles(df: DataFrame, columns: dict[str, str], buckets: int = RANK_BUCKETS,
-                     materialise: bool = True) -> DataFrame:
-    """Add an average-rank percentile (0-100] column for each ``{out: source}`` pair.
-
-    With ``materialise`` the input and the per-value score table are checkpointed
-    once, so the joins that attach each score read them instead of replaying them.
-    """
-    from sellerscope.session import cut
-
-    if materialise:
-        df = cut(df)
-    table = rank_percentile_table(df, list(columns.values()), buckets)
-    if materialise:
-        table = cut(table)
-    out = df
-    for target, source in columns.items():
-        lookup = table.where(F.col("metric") == F.lit(source)).select(
-            F.col("x").alias(f"__x_{target}"), F.col("score").alias(target)
-        )
-        out = out.join(lookup, F.col(source) == F.col(f"__x_{target}"), "left").drop(f"__x_{target}")
-    return out
+    ranked = cut(
+        weighted.withColumn("through", through).withColumn("equal", equal)
+        # At most (columns x buckets) rows: a proven-small broadcast.
+        .join(F.broadcast(offsets), ["metric", "bucket"])
+        .select("row", "metric", "x", score.alias("score"))
+    )
+    shared = ranked.where("row is null").drop("row")
+    scores = ranked.where("row is not null").unionByName(long.select("row", "metric", "x").join(F.broadcast(shared), ["metric", "x"]))
+    wide = scores.groupBy("row").agg(*[F.max(F.when(F.col("metric") == out, F.col("score"))).alias(out) for out in columns])
+    return df.join(wide.select("row.*", *columns), list(keys), "left")
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:

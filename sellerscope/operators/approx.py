@@ -7,6 +7,7 @@ the sketch's grid per row, so its cost is one pass with no sort and no join.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,51 +15,49 @@ from pyspark.sql import functions as F
 from sellerscope.config import COMPONENTS, DEFAULT, Settings
 from sellerscope.functions.columns import month_text
 from sellerscope.operators.scoring import component_zscores
+from sellerscope.session import cut
 
 GRID = 1000  # sketch grid: quantiles at 1/GRID steps
 
 
-def _grid_score(df: DataFrame, col: str, grid: list[float], out: str) -> DataFrame:
-    """Approximate average-rank percentile of `col` from its sorted quantile grid."""
-    unique = sorted(set(grid))
-    first = {u: min(i for i, g in enumerate(grid) if g == u) for u in unique}
-    last = {u: max(i for i, g in enumerate(grid) if g == u) for u in unique}
-    splits = [float("-inf"), *unique, float("inf")]
-    b = f"__b_{out}"
-    df = Bucketizer(splits=splits, inputCol=col, outputCol=b, handleInvalid="keep").transform(df)
-    lows = F.array(*[F.lit(float(u)) for u in unique])
-    firsts = F.array(*[F.lit(first[u]) for u in unique])
-    lasts = F.array(*[F.lit(last[u]) for u in unique])
-    idx = F.col(b).cast("int")  # bucket j+1 holds unique[j] <= x < unique[j+1]
-    j = idx  # element_at is 1-based, so element_at(arr, idx) is unique[idx - 1]
-    le = F.when(idx == 0, F.lit(0)).otherwise(F.element_at(lasts, j) + 1)
-    lt = F.when(idx == 0, F.lit(0)).when(F.col(col) == F.element_at(lows, j), F.element_at(firsts, j)).otherwise(le)
-    n = len(grid) + 1
-    score = F.lit(100.0) * ((lt + le) / F.lit(2.0) + F.lit(0.5)) / F.lit(float(n))
-    return df.withColumn(out, F.least(F.lit(100.0), F.greatest(F.lit(0.0), score))).drop(b)
+def _grid_steps(grid: list[float]) -> tuple[list[float], list[float], list[float]]:
+    """Distinct grid values, with the score of a value equal to each and of one above it."""
+    unique, first, counts = np.unique(grid, return_index=True, return_counts=True)
+    score = lambda below, through: np.clip(100.0 * ((below + through) / 2 + 0.5) / (len(grid) + 1), 0, 100)
+    return unique.tolist(), score(first, first + counts).tolist(), score(first + counts, first + counts).tolist()
 
 
 def approx_health_scores(zscores: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Health scores whose percentiles come from a quantile sketch of each component."""
     digits = settings.thresholds.rank_decimals
-    comps = component_zscores(zscores, settings)
     names = (*COMPONENTS, "health")
-    keyed = comps.select(
+    keyed = cut(component_zscores(zscores, settings).select(
         "seller_id", "order_month", "health_z", *[F.round(f"{c}_z", digits).alias(f"{c}_key") for c in names]
-    )
+    ))
     probs = [(i + 1) / GRID for i in range(GRID - 1)]
     # The sketch result is len(names) x (GRID - 1) numbers: a bounded driver-side read.
     grids = keyed.approxQuantile([f"{c}_key" for c in names], probs, 1.0 / (10 * GRID))
-    distinct = keyed.agg(*[F.countDistinct(f"{c}_key").alias(c) for c in names]).first()
+    ends = keyed.agg(*[f(f"{c}_key").alias(f"{c}_{f.__name__}") for c in names for f in (F.min, F.max)]).first()
+    varied = [c for c, grid in zip(names, grids) if grid and ends[f"{c}_min"] != ends[f"{c}_max"]]
+    steps = {c: _grid_steps(grid) for c, grid in zip(names, grids) if c in varied}
     out = keyed
-    for c, grid in zip(names, grids):
-        if distinct[c] <= 1 or not grid:
-            out = out.withColumn(f"{c}_score", F.lit(50.0))
-        else:
-            out = _grid_score(out, f"{c}_key", grid, f"{c}_score")
+    if varied:
+        table = keyed.sparkSession.createDataFrame(
+            [tuple(values for c in varied for values in steps[c])],
+            ", ".join(f"{c}_edges array<double>, {c}_on array<double>, {c}_above array<double>" for c in varied),
+        )
+        out = keyed.crossJoin(F.broadcast(table))
+    for c in varied:
+        splits = [float("-inf"), *steps[c][0], float("inf")]
+        out = Bucketizer(splits=splits, inputCol=f"{c}_key", outputCol=f"{c}_at", handleInvalid="keep").transform(out)
+        at = F.col(f"{c}_at").cast("int")  # the number of edges at or below the value
+        at_edge = F.try_element_at(f"{c}_edges", F.greatest(at, F.lit(1))) == F.col(f"{c}_key")
+        pick = lambda scores: F.try_element_at(scores, F.greatest(at, F.lit(1)))
+        lowest = F.lit(50.0 / GRID)
+        out = out.withColumn(f"{c}_score", F.when(at == 0, lowest).when(at_edge, pick(f"{c}_on")).otherwise(pick(f"{c}_above")))
     return out.select(
         "seller_id", "order_month", "health_z",
-        "fulfillment_score", "satisfaction_score", "retention_score", "growth_score", "health_score",
+        *[F.col(f"{c}_score") if c in varied else F.lit(50.0).alias(f"{c}_score") for c in names],
     )
 
 

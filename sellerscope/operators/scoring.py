@@ -67,7 +67,7 @@ def percentile_scores(components: DataFrame, settings: Settings = DEFAULT) -> Da
     keyed = components
     for c in names:
         keyed = keyed.withColumn(f"{c}_rank_key", rounded(f"{c}_z", digits))
-    scored = rank_percentiles(keyed, {f"{c}_score": f"{c}_rank_key" for c in names})
+    scored = rank_percentiles(keyed, ["seller_id", "order_month"], {f"{c}_score": f"{c}_rank_key" for c in names})
     return scored.drop(*[f"{c}_rank_key" for c in names])
 
 

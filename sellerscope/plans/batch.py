@@ -1,11 +1,12 @@
 """The whole seller-health batch: raw tables in, seven result tables and the report payload out.
 
-Each stage writes its table, then records ``{fingerprint of the inputs, rows}``
-under ``<results>/_stages``. Later stages read the written tables back, which
-cuts the lineage and means a restarted run sees exactly what an uninterrupted
-one saw. With ``resume=True`` a stage is skipped when its record matches the
-current input fingerprint and its folder carries Spark's ``_SUCCESS`` marker; a
-partly written folder has no marker, so it is never read and is replaced.
+Each stage writes its table as Parquet under the shared checkpoint folder, exports
+it as CSV, then records ``{fingerprint of the inputs, rows, staged folder}`` under
+``<results>/_stages``. Later stages read the Parquet tables, which cuts the lineage
+and means a restarted run sees exactly what an uninterrupted one saw. With
+``resume=True`` a stage is skipped when its record matches the current input
+fingerprint and both folders carry Spark's ``_SUCCESS`` marker; a partly written
+folder has no marker, so it is never read.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from sellerscope.config import DEFAULT, Settings
 from sellerscope.operators import drivers, reports, segments, snapshot
 from sellerscope.plans.stages import Stages
+from sellerscope.session import work_location
 from sellerscope.sources import exports, storage
 from sellerscope.sources.tables import SCHEMAS, load_tables, table_path
 
@@ -71,23 +73,25 @@ class HealthBatch:
         if stage == "report_payload":
             manifest = exports.read_payload_manifest(self.spark, self.report)
             return bool(manifest) and manifest.get("fingerprint") == self.fingerprint
-        return storage.is_complete(self.spark, self._folder(stage))
+        staged = rec.get("staged")
+        return bool(staged) and storage.is_complete(self.spark, staged) and storage.is_complete(self.spark, self._folder(stage))
 
-    def _mark(self, stage: str, status: str, rows: int | None = None) -> None:
-        rec = {"stage": stage, "status": status, "fingerprint": self.fingerprint, "rows": rows}
+    def _mark(self, stage: str, status: str, rows: int | None = None, staged: str | None = None) -> None:
+        rec = {"stage": stage, "status": status, "fingerprint": self.fingerprint, "rows": rows, "staged": staged}
         storage.write_text(self.spark, self._record_path(stage), json.dumps(rec))
 
     def _table(self, stage: str, build) -> DataFrame:
-        """The stage's written table: reused if complete, else built, written and read back."""
-        folder = self._folder(stage)
+        """The stage's table: reused if complete, else built, staged as Parquet and exported as CSV."""
         if self._completed(stage):
             self.reused.append(stage)
-            return exports.read_csv(self.spark, folder, stage)
+            return self.spark.read.parquet(json.loads(storage.read_text(self.spark, self._record_path(stage)))["staged"])
         self._mark(stage, "writing")
-        df = build()
-        exports.write_csv(df.select(*_columns(stage)), folder)
-        out = exports.read_csv(self.spark, folder, stage)
-        self._mark(stage, "done", exports.read_through(out))
+        staged = work_location(self.spark, stage)
+        typed = [c.split(" ") for c in exports.RESULT_SCHEMAS[stage].split(", ")]
+        build().select(*[F.col(name).cast(kind) for name, kind in typed]).write.mode("append").parquet(staged)
+        out = self.spark.read.parquet(staged)
+        exports.write_csv(out, self._folder(stage))
+        self._mark(stage, "done", out.count(), staged)
         self.ran.append(stage)
         return out
 
@@ -140,10 +144,6 @@ class HealthBatch:
         )
 
 
-def _columns(stage: str) -> list[str]:
-    return [c.split(" ")[0] for c in exports.RESULT_SCHEMAS[stage].split(", ")]
-
-
 def report_tables(dashboard: DataFrame, scored: DataFrame, importance: DataFrame,
                   summaries: DataFrame) -> dict[str, DataFrame]:
     """The report tables of the analyst page, from the exported result tables."""

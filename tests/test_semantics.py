@@ -112,7 +112,7 @@ def test_standardize_imputes_median(spark):
 
 def test_average_rank_percentile(spark):
     df = spark.createDataFrame([(1, 1.0, 7.0), (2, 2.0, 7.0), (3, 2.0, 7.0), (4, 3.0, 7.0)], "k int, x double, c double")
-    got = rank_percentiles(df, {"sx": "x", "sc": "c"}, buckets=4, materialise=False).collect()
+    got = rank_percentiles(df, ["k"], {"sx": "x", "sc": "c"}, buckets=4).collect()
     by = {r["k"]: r for r in got}
     assert [by[k]["sx"] for k in (1, 2, 3, 4)] == [25.0, 62.5, 62.5, 100.0]
     assert {r["sc"] for r in got} == {50.0}

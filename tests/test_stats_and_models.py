@@ -39,7 +39,7 @@ def test_rank_percentiles_match_brute_force(spark):
     rng = random.Random(3)
     xs = [round(rng.gauss(0, 1), 1) for _ in range(3000)] + [0.0] * 1000
     df = spark.createDataFrame(list(enumerate(xs)), "k long, x double")
-    got = {r["k"]: r["s"] for r in stats.rank_percentiles(df, {"s": "x"}, buckets=32, materialise=False).collect()}
+    got = {r["k"]: r["s"] for r in stats.rank_percentiles(df, ["k"], {"s": "x"}, buckets=32).collect()}
     n = len(xs)
     for k in range(0, n, 37):
         below = sum(1 for v in xs if v < xs[k])
@@ -47,6 +47,20 @@ def test_rank_percentiles_match_brute_force(spark):
         assert math.isclose(got[k], 100.0 * (below + (eq + 1) / 2) / n, rel_tol=1e-12)
 
 
+@pytest.mark.parametrize("xs", [
+    [1.0] * 500 + [2.0] * 1500,
+    [0.0] * 1900 + [k / 100 for k in range(100)],
+    [None, 1.0, None, 5.0, 5.0],
+])
+def test_rank_percentiles_with_heavy_ties(spark, xs):
+    df = spark.createDataFrame(list(enumerate(xs)), "k long, x double")
+    got = {r["k"]: r["s"] for r in stats.rank_percentiles(df, ["k"], {"s": "x"}, buckets=16).collect()}
+    filled = [x for x in xs if x is not None]
+    expected = {x: 100.0 * (sum(v < x for v in filled) + (filled.count(x) + 1) / 2) / len(filled) for x in set(filled)}
+    assert len(got) == len(xs)
+    assert all(got[k] is None if x is None else math.isclose(got[k], expected[x], rel_tol=1e-12) for k, x in enumerate(xs))
+
+
 def test_describe_and_correlation(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.1, 5.0), (3.0, 5.9, 5.0), (None, 1.0, 5.0)],
                                "a double, b double, c double")
