@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerscope.operators import approx, drivers, explore, facts, followup, reports, scoring, segments, snapshot, trends
+from sellerscope.operators import approx, drivers, explore, facts, followup, outreach, reports, scoring, segments, snapshot, trends
 from sellerscope.plans.stages import Stages
 from sellerscope.sources import audit as audit_ops
 from sellerscope.sources import tables as table_ops
@@ -212,6 +212,30 @@ def seller_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sellers(spark, data_dir).actions
 
 
+def lapsed_sellers(spark: SparkSession, data_dir: str, min_idle_months: int = 3) -> DataFrame:
+    """Reactivation list of sellers without recent sales."""
+    return outreach.lapsed_sellers(_sellers(spark, data_dir).snapshot, min_idle_months)
+
+
+def winback_buyers(spark: SparkSession, data_dir: str, min_idle_days: int = 90) -> DataFrame:
+    """Contact list of each seller's buyers who have gone quiet."""
+    v = _sellers(spark, data_dir)
+    times = table_ops.parse_order_times(v.stages.tables.order_headers)
+    return outreach.winback_buyers(v.stages.facts, times, v.actions, min_idle_days)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought in the same order, for merchandising offers."""
+    return outreach.bought_together(load_tables(spark, data_dir).order_items)
+
+
+def shipping_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a seller's late deliveries come from late hand-over or from the carrier."""
+    tables = load_tables(spark, data_dir)
+    times = table_ops.parse_order_times(tables.order_headers)
+    return outreach.shipping_diagnostics(facts.order_seller_facts(tables), times, tables.order_items)
+
+
 def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sellers(spark, data_dir).features
 
