@@ -7,10 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerscope.llm.wordhash import WHITE_SPACE, WordHasher, mix, text_slices
+from sellerscope.llm.wordhash import WHITE_SPACE, WordHasher, text_slices
+from sellerscope.llm.workspace import Workspace
 
 SIZE = 32
-BUCKETS = 1 << 14
+#: Frequent words, whose vectors every task holds; those of all other words are joined by word.
+COMMON = 1 << 18
+#: Rows from which the frequent words are chosen. The choice changes the work, not the result.
+COUNTED_ROWS = 10_000
+SEGMENT = 1 << 12
+#: Length of a word's vector, in whole numbers so that sums are the same in any order.
+LENGTH = 127
 #: Everything but ASCII punctuation separates runs of punctuation marks.
 NOT_MARKS = bytes(b for b in range(256) if b <= 0x20 or b >= 0x7F or chr(b).isalnum())
 HIDDEN = 24
@@ -18,67 +25,207 @@ ROUNDS = 400
 
 
 def index_vectors(words: np.ndarray) -> np.ndarray:
-    """The fixed random vector of each word, of ones and minus ones."""
+    """The fixed random vector of each word, of ones and minus ones, from the low half of its hash."""
     bits = np.unpackbits(words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : SIZE // 8], axis=1)
-    return bits.astype(np.float32) * 2 - 1
+    return bits.view(np.int8) * np.int8(2) - np.int8(1)
 
 
-def _pool(vectors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Mean vector of each row; zeros for a row without any."""
-    sums = np.zeros((len(bounds) - 1, vectors.shape[1]))
+def _sums(vectors: np.ndarray, bounds: np.ndarray, kind: type = np.float64) -> np.ndarray:
+    """Summed vectors of each row; zeros for a row without any."""
+    sums = np.zeros((len(bounds) - 1, vectors.shape[1]), kind)
     filled = np.flatnonzero(np.diff(bounds))
     if len(filled):
-        sums[filled] = np.add.reduceat(vectors, bounds[filled], axis=0, dtype=np.float64)
-    return sums / np.maximum(1, np.diff(bounds))[:, None]
-
-
-def document_vectors(column: pa.Array, contexts: np.ndarray) -> np.ndarray:
-    """Pooled vectors of whole texts: contexts of the words, punctuation, and how alike neighbouring words are."""
-    found, words, marks = [np.zeros((0, 2 * SIZE + 5))], WordHasher(WHITE_SPACE), WordHasher(NOT_MARKS)
-    for _, data, offsets in text_slices(column):
-        hashes, bounds = words(data, offsets)
-        runs, ends = marks(data, offsets)
-        own = _pool(index_vectors(hashes), bounds)
-        same = np.zeros((len(hashes), 1), np.float32)
-        same[1:, 0] = hashes[1:] == hashes[:-1]
-        counts = np.diff(bounds)
-        lengths = np.diff(offsets)
-        found.append(np.column_stack([
-            _pool(contexts[(hashes % np.uint64(BUCKETS)).astype(np.int64)], bounds),
-            _pool(index_vectors(runs), ends),
-            _pool(same, bounds),
-            np.linalg.norm(own, axis=1),
-            np.log1p(counts),
-            np.diff(ends) / np.maximum(1, counts),
-            np.log1p(lengths / np.maximum(1, counts)),
-        ]))
-    return np.concatenate(found)
-
-
-def learn_contexts(texts: DataFrame, tasks: int = 8) -> np.ndarray:
-    """Vectors of word buckets: the sums of the random vectors of the words next to them, at length one.
-
-    A word beside itself says nothing about its use, and counting it would give repetitive
-    texts in the sample other vectors than those outside it.
+        sums[filled] = np.add.reduceat(vectors, bounds[filled], axis=0, dtype=kind)
+    return sums
+
+
+def _pool(vectors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Mean vector of each row; zeros for a row without any."""
+    return _sums(vectors, bounds) / np.maximum(1, np.diff(bounds))[:, None]
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Bounds of the runs of equal values."""
+    return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]]) if len(values) else np.zeros(1, int)
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    """One binary value for each row of a matrix."""
+    rows = np.ascontiguousarray(rows)
+    ends = np.arange(len(rows) + 1, dtype=np.int64) * rows.shape[1] * rows.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(rows)]).cast(pa.binary())
+
+
+def _matrix(column: pa.Array, kind: type, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, width)
+
+
+def directions(sums: np.ndarray) -> np.ndarray:
+    """The vectors at the length ``LENGTH``, rounded."""
+    return np.rint(sums * (LENGTH / np.maximum(1, np.linalg.norm(sums, axis=1)))[:, None]).astype(np.int8)
+
+
+def _beside(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether two different words of one text meet before each word, and after the last.
+
+    A word beside itself says nothing about its use, and counting it would set repetitive
+    texts apart by their own words.
     """
+    meet = np.zeros(len(hashes) + 1, bool)
+    meet[1:-1] = hashes[1:] != hashes[:-1]
+    meet[bounds] = False
+    return meet
+
+
+def _find(common: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of the words among the sorted common ones, -1 for others."""
+    places = np.searchsorted(common, hashes)
+    places[places == len(common)] = 0
+    return np.where(common[places] == hashes, places, -1)
+
+
+def common_words(docs: DataFrame, most: int) -> np.ndarray:
+    """Sorted hashes of the most frequent words in some of the texts, and zero."""
+
+    def count(batches):
+        hasher = WordHasher()
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column("text")):
+                words, counts = np.unique(hasher(data, offsets)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+
+    share = min(1.0, COUNTED_ROWS / max(1, docs.count()))
+    counted = docs.select("text").sample(share, seed=1).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = counted.orderBy(F.desc("n"), "word").limit(most).select("word").toArrow()["word"].to_numpy()
+    return np.unique(np.append(words.astype(np.int64).view(np.uint64), np.uint64(0)))
+
+
+def common_contexts(docs: DataFrame, common) -> np.ndarray:
+    """Directions of the sums of all words that stand beside each common word, in all texts."""
 
     def gather(batches):
-        sums, words = np.zeros((BUCKETS, SIZE), np.float32), WordHasher()
+        words, hasher = common.value, WordHasher()
+        sums = np.zeros((len(words), SIZE), np.int32)
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column("text")):
+                hashes, bounds = hasher(data, offsets)
+                places, vectors, meet = _find(words, hashes), index_vectors(hashes), _beside(hashes, bounds)[1:-1, None]
+                around = np.zeros_like(vectors)
+                around[1:] += vectors[:-1] * meet
+                around[:-1] += vectors[1:] * meet
+                order = np.argsort(places, kind="stable")[np.count_nonzero(places < 0) :]
+                runs = _runs(places[order])
+                sums[places[order][runs[:-1]]] += _sums(around[order], runs, np.int32)
+        for first in range(0, len(words), SEGMENT):
+            part = sums[first : first + SEGMENT]
+            largest = np.abs(part).max(axis=1)
+            for kind, chosen in ((np.int8, (largest > 0) & (largest < 128)), (np.int32, largest >= 128)):
+                if chosen.any():
+                    row = [[first], [np.flatnonzero(chosen).astype(np.int32).tobytes()], [part[chosen].astype(kind).tobytes()]]
+                    yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.int64()), *map(pa.array, row[1:])], ["first", "places", "sums"])
+
+    def add(batches):
+        total = {}
+        for batch in batches:
+            for first, places, sums in zip(*(c.to_pylist() for c in batch.columns)):
+                places = np.frombuffer(places, np.int32)
+                kind = np.int8 if len(sums) == SIZE * len(places) else np.int32
+                total.setdefault(first, np.zeros((SEGMENT, SIZE), np.int64))[places] += np.frombuffer(sums, kind).reshape(-1, SIZE)
+        for first, sums in total.items():
+            yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([directions(sums).tobytes()])], ["first", "vectors"])
+
+    parts = docs.select("text").mapInArrow(gather, "first long, places binary, sums binary").repartition("first")
+    found = np.zeros((-(-len(common.value) // SEGMENT) * SEGMENT, SIZE), np.int8)
+    for first, vectors in parts.mapInArrow(add, "first long, vectors binary").collect():
+        found[first : first + SEGMENT] = np.frombuffer(vectors, np.int8).reshape(-1, SIZE)
+    return found
+
+
+def _other_contexts(batches):
+    """The direction of each word for each place where it stands; the rows come sorted by word."""
+
+    def directed(rows: pa.Table) -> pa.RecordBatch:
+        around = np.zeros((len(rows), SIZE), np.int8)
+        for side in ("before", "after"):
+            codes = rows[side].combine_chunks()
+            around += index_vectors(codes.fill_null(0).to_numpy(zero_copy_only=False)) * codes.is_valid().to_numpy(zero_copy_only=False)[:, None]
+        runs = _runs(rows["word"].to_numpy())
+        vectors = np.repeat(directions(_sums(around, runs, np.int64)), np.diff(runs), axis=0)
+        return pa.RecordBatch.from_arrays([rows["row"].combine_chunks(), _binary(vectors)], ["row", "vector"])
+
+    waiting = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([waiting, rows]) if waiting else rows
+        whole = int(_runs(rows["word"].to_numpy())[-2]) if len(rows) else 0
+        if whole:
+            yield directed(rows.slice(0, whole))
+        waiting = rows.slice(whole)
+    if waiting:
+        yield directed(waiting)
+
+
+def text_vectors(docs: DataFrame, work: Workspace, *, most_common: int = COMMON) -> DataFrame:
+    """Vectors of whole texts: contexts of the words, punctuation, and how alike neighbouring words are.
+
+    A word's context is the direction of the sum of the random vectors of all words beside it
+    in all texts. ``docs`` has ``id`` and ``text``; returns ``id`` and ``vector`` for each row.
+    """
+    spark = docs.sparkSession
+    common = spark.sparkContext.broadcast(common_words(docs, most_common))
+    contexts = spark.sparkContext.broadcast(common_contexts(docs, common))
+
+    def measure(batches):
+        words, marks = WordHasher(WHITE_SPACE), WordHasher(NOT_MARKS)
         for batch in batches:
+            at = 0
             for _, data, offsets in text_slices(batch.column("text")):
                 hashes, bounds = words(data, offsets)
-                buckets, vectors = (hashes % np.uint64(BUCKETS)).astype(np.int64), index_vectors(hashes)
-                inner = np.ones(max(0, len(hashes) - 1), bool)
-                inner[bounds[(bounds > 0) & (bounds < len(hashes))] - 1] = False
-                left = np.flatnonzero(inner & (hashes[1:] != hashes[:-1]))
-                np.add.at(sums, buckets[left], vectors[left + 1])
-                np.add.at(sums, buckets[left + 1], vectors[left])
-        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], ["sums"])
+                runs, ends = marks(data, offsets)
+                same = np.zeros((len(hashes), 1), np.float32)
+                same[1:, 0] = hashes[1:] == hashes[:-1]
+                counts, lengths = np.diff(bounds), np.diff(offsets)
+                form = np.column_stack([
+                    _pool(index_vectors(runs), ends),
+                    _pool(same, bounds),
+                    np.linalg.norm(_pool(index_vectors(hashes), bounds), axis=1),
+                    np.log1p(counts),
+                    np.diff(ends) / np.maximum(1, counts),
+                    np.log1p(lengths / np.maximum(1, counts)),
+                ]).astype(np.float32)
+                places, meet = _find(common.value, hashes), _beside(hashes, bounds)
+                vectors = contexts.value[places]
+                vectors[places < 0] = 0
+                others = np.flatnonzero(places < 0)
+                codes = (hashes & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                rare = pa.StructArray.from_arrays([
+                    pa.array(hashes[others].view(np.int64)),
+                    pa.array(codes[others - 1], mask=~meet[others]),
+                    pa.array(codes[(others + 1) % max(1, len(codes))], mask=~meet[others + 1]),
+                ], ["word", "before", "after"])
+                rows = slice(at, at + len(counts))
+                at = rows.stop
+                yield pa.RecordBatch.from_arrays([
+                    *(batch.column(c)[rows] for c in ("row", "id")), pa.array(counts.astype(np.int64)), _binary(_sums(vectors, bounds, np.int64)), _binary(form),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(others, bounds).astype(np.int32)), rare),
+                ], ["row", "id", "n", "sums", "form", "others"])
+
+    def complete(batches):
+        for batch in batches:
+            sums, others = _matrix(batch.column("sums"), np.int64, SIZE), [b"".join(v or ()) for v in batch.column("others").to_pylist()]
+            bounds = np.cumsum([0, *(len(v) // SIZE for v in others)])
+            sums = sums + _sums(np.frombuffer(b"".join(others), np.int8).reshape(-1, SIZE), bounds, np.int64)
+            means = sums / (LENGTH * np.maximum(1, batch.column("n").to_numpy()))[:, None]
+            vectors = np.column_stack([means.astype(np.float32), _matrix(batch.column("form"), np.float32, SIZE + 5)])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), _binary(vectors)], ["id", "vector"])
 
-    sums = np.zeros((BUCKETS, SIZE), np.float32)
-    for row in texts.select("text").repartition(tasks).mapInArrow(gather, "sums binary").toLocalIterator():
-        sums += np.frombuffer(row[0], np.float32).reshape(BUCKETS, SIZE)
-    return sums / np.maximum(1, np.linalg.norm(sums, axis=1))[:, None]
+    kind = docs.schema["id"].dataType.simpleString()
+    measured = work.stage(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        measure, f"row long, id {kind}, n long, sums binary, form binary, others array<struct<word: long, before: long, after: long>>"
+    ))
+    placed = measured.select("row", F.inline("others")).repartition("word").sortWithinPartitions("word").mapInArrow(_other_contexts, "row long, vector binary")
+    joined = measured.drop("others").join(placed.groupBy("row").agg(F.collect_list("vector").alias("others")), "row", "left").drop("row")
+    return work.stage(joined.mapInArrow(complete, f"id {kind}, vector binary"))
 
 
 class Network:
@@ -134,26 +281,19 @@ def score_quality(
 ) -> DataFrame:
     """Score whole texts from 0 to 1; the higher, the likelier the label 1.
 
-    Returns one row per input row: the id, ``held_out`` and ``score``. The network learns from
-    at most about ``most_training_rows`` labelled documents, chosen by their ids' hashes, never
-    from those held out, and sees nothing but the text. Null and empty texts are scored like
-    any other. Without labels of both kinds every score is the share of label 1, or one half.
-    Rows without an id are scored but never learnt from. Other columns are not read.
+    Returns one row per input row: the id, ``held_out`` and ``score``. Word vectors come from
+    all texts. The network learns from at most about ``most_training_rows`` labelled documents,
+    chosen by their ids' hashes, never from those held out, and sees nothing but the text. Null
+    and empty texts are scored like any other. Without labels of both kinds every score is the
+    share of label 1, or one half. Rows without an id are scored but never learnt from. Other
+    columns are not read.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    vectors = text_vectors(docs, Workspace(docs.sparkSession, "quality"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label is not null").where(~held_out("id"))
     share = min(1.0, most_training_rows / max(1, known.count()))
     known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = docs.join(F.broadcast(known), "id")
-    contexts = spark.sparkContext.broadcast(learn_contexts(sample))
-
-    def vectors(batches):
-        for batch in batches:
-            rows = document_vectors(batch.column("text"), contexts.value).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([r.tobytes() for r in rows], pa.binary())], ["label", "vector"])
-
-    learnt = sample.select("label", "text").mapInArrow(vectors, "label int, vector binary").collect()
+    learnt = vectors.join(F.broadcast(known), "id").select("label", "vector").collect()
     truth = np.array([r[0] for r in learnt])
     network = None
     if len(set(truth)) == 2:
@@ -163,9 +303,9 @@ def score_quality(
 
     def score(batches):
         for batch in batches:
-            rows = document_vectors(batch.column("text"), contexts.value)
+            rows = _matrix(batch.column("vector"), np.float32, 2 * SIZE + 5)
             scores = network(rows) if network else np.full(len(rows), constant)
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("held_out"), pa.array(scores)], [id_col, "held_out", "score"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", held_out("id").alias("held_out"), "text").mapInArrow(score, f"`{id_col}` {kind}, held_out boolean, score double")
+    return vectors.select("id", held_out("id").alias("held_out"), "vector").mapInArrow(score, f"`{id_col}` {kind}, held_out boolean, score double")
