@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from heapq import heappop, heappush
 from html import unescape
 
 import pyarrow as pa
@@ -14,11 +15,11 @@ LABELS = re.compile(r"""(?:\A|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript template iframe xmp noembed noframes".split())
 #: Elements that never hold main text.
-DROPPED = RAW | frozenset("head nav footer aside form button select option svg canvas object video audio map menu dialog datalist".split())
+DROPPED = RAW | frozenset("head nav footer aside button select option svg canvas object video audio map menu dialog datalist".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that start a block of text of their own.
 BLOCKS = frozenset(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup "
+    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 header hgroup "
     "hr html li main ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 #: Elements that an opening tag of the same group closes.
@@ -29,17 +30,25 @@ SURROUNDINGS = frozenset(
     "footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies reply share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that name readers' comments.
+COMMENTS = frozenset("comment comments disqus replies reply".split())
+#: Letters from which an element without an article tag can be the article's wrapper, and how often it must outweigh the rest.
+WRAPPED, OUTWEIGHS = 200, 10
 SCORED = frozenset("p pre td blockquote li".split())
 
 
 class Node:
-    __slots__ = ("name", "parent", "parts", "dropped", "links", "length", "score")
+    __slots__ = ("name", "parent", "parts", "dropped", "links", "length", "score", "around", "text", "open_text", "article_text", "holds")
 
     def __init__(self, name: str, parent: Node | None, dropped: bool = False):
         self.name, self.parent, self.dropped = name, parent, dropped
         self.parts: list[Node | str] = []
         self.links = self.length = 0
         self.score = 0.0
+        #: Labels for which the element is left out unless it wraps the article.
+        self.around: frozenset[str] = frozenset()
+        self.text = self.open_text = self.article_text = 0
+        self.holds = {name} & {"article", "main", "h1"}
 
 
 def parse(html: str) -> Node:
@@ -71,7 +80,10 @@ def parse(html: str) -> Node:
                     here = node.parent
                     break
                 node = node.parent
-        node = Node(name, here, name in DROPPED or surrounds(name, tag[3]))
+        node = Node(name, here, name in DROPPED)
+        if not node.dropped:
+            node.around = surroundings(name, tag[3])
+            node.dropped = bool(node.around)
         here.parts.append(node)
         if name in RAW:
             close = re.compile(rf"</{re.escape(name)}[^>]*>", re.IGNORECASE).search(html, at)
@@ -81,11 +93,55 @@ def parse(html: str) -> Node:
     return root
 
 
-def surrounds(name: str, attributes: str) -> bool:
-    """Whether an element's class, id or role names something around an article."""
-    if name in ("html", "body", "article", "main") or not attributes:
-        return False
-    return any(not SURROUNDINGS.isdisjoint(re.split(r"[^a-z]+", "".join(m.groups("")).lower())) for m in LABELS.finditer(attributes))
+def surroundings(name: str, attributes: str) -> frozenset[str]:
+    """What an element's name, class, id and role say of it that stands around an article."""
+    if name in ("html", "body", "article", "main"):
+        return frozenset()
+    labels = (re.split(r"[^a-z]+", "".join(m.groups("")).lower()) for m in LABELS.finditer(attributes or ""))
+    return SURROUNDINGS.intersection(w for words in labels for w in words) | ({"form"} if name == "form" else frozenset())
+
+
+def open_wrappers(root: Node) -> None:
+    """Take back the elements left out for their labels, and forms, that wrap the article itself.
+
+    The one with the most text outside links comes first. It wraps the article if it holds an
+    article or main element, none with text stands outside, and it has no less text than the
+    rest; or if it outweighs the rest many times. Readers' comments may be longer than
+    the article and each be an article element, so they must hold a main element or first heading.
+    """
+    every = [root]
+    for node in every:
+        every += [p for p in node.parts if isinstance(p, Node) and (p.around or not p.dropped)]
+    for node in reversed(every):
+        own = 0 if node.name == "a" else sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        node.text += own
+        node.open_text += own
+        if node.name in ("article", "main"):
+            node.article_text = node.open_text
+        if node.parent and node.name != "a":
+            node.parent.text += node.text
+            node.parent.holds |= node.holds
+            if not node.around:
+                node.parent.open_text += node.open_text
+                node.parent.article_text += node.article_text
+    rest, articles, waiting, count = 0, 0, [], 0
+    opened: Node | None = root
+    while opened:
+        rest, articles = rest + opened.open_text, articles + opened.article_text
+        inside = [opened]
+        for node in inside:
+            for part in node.parts:
+                if isinstance(part, Node) and part.around:
+                    heappush(waiting, (-part.text, count := count + 1, part))
+                elif isinstance(part, Node) and not part.dropped:
+                    inside.append(part)
+        opened = None
+        while waiting and not opened:
+            node = heappop(waiting)[2]
+            comments = not COMMENTS.isdisjoint(node.around)
+            marked = not node.holds.isdisjoint(("main", "h1") if comments else ("article", "main"))
+            if (marked and not articles and node.text >= max(1, rest)) or ((marked or not comments) and node.text >= max(WRAPPED, OUTWEIGHS * rest)):
+                node.dropped, opened = False, node
 
 
 def nodes(root: Node) -> list[Node]:
@@ -98,6 +154,7 @@ def nodes(root: Node) -> list[Node]:
 
 def best_container(root: Node) -> list[Node]:
     """The container with the highest score and those of its siblings that score near it."""
+    open_wrappers(root)
     every = nodes(root)
     for node in reversed(every):
         own = sum(len(p) for p in node.parts if isinstance(p, str))
@@ -151,7 +208,7 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
     """The given pages with ``html_col`` replaced by ``text``, the main text of the whole page.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-    comments are left out. Null and empty pages, and pages without main text, give an empty
+    comments are left out, but not a form or labelled element that wraps the article. Null and empty pages, and pages without main text, give an empty
     text. All rows and other columns stay; a column named ``text`` is replaced.
     """
     kept = pages.drop("text") if html_col != "text" else pages
