@@ -113,7 +113,10 @@ def mix_sources(
 
 
 def take_mixture(docs: DataFrame, mixture: DataFrame, *, id_col: str = "doc_id", seed: int = 17) -> DataFrame:
-    """The mixture's documents, repeats included, shard by shard and shuffled within each shard."""
+    """The mixture's documents, repeats included, shard by shard and shuffled within each shard.
+
+    Rows are matched by ``id_col``; give those without an id a key of their own before mixing.
+    """
     places = mixture.select(id_col, F.posexplode("shards").alias("_copy", "_shard")).distinct()
     return (
         docs.join(places, id_col)
