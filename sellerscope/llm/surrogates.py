@@ -5,6 +5,8 @@ Everything here is a DataFrame plan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ SPACING = r"[ .()-]"
 #: Syllables of made-up names by script, and their endings by gender: male, female, family.
 SYLLABLES = {"latin": "ba be da do fa ga ka ke la le ma mi na no pa ra re sa ta va".split(), "cyrillic": "ба ве да до га ка ке ла ле ма ми на но па ра ре са та ва зо".split()}
 ENDINGS = {"latin": {"male": "ron", "female": "lia", "family": "berg"}, "cyrillic": {"male": "рон", "female": "лия", "family": "енко"}}
+#: Turns after which surrogates that still collide grow, by one syllable, letter or digit a turn.
+SAME_SIZE_TURNS = 3
 
 
 def _digit(digest: str, place: Column, base: int) -> Column:
@@ -44,8 +48,17 @@ def _digit(digest: str, place: Column, base: int) -> Column:
     return F.conv(F.substring(F.col(digest), (2 * place) % 126 + 1, F.lit(4)), 16, 10).cast("int") % base
 
 
+def _grown(digest: str, made: Callable[[Column], Column]) -> Column:
+    """What a surrogate is longer by in later turns, from ``made`` at each added place."""
+    added = F.col("turn") - SAME_SIZE_TURNS
+    return F.when(added > 0, F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(added, F.lit(1))), lambda k: made(_digit(digest, 5 * k + 2, 1 << 16))), "")).otherwise("")
+
+
 def _same_format(value: str, digest: str) -> Column:
-    """Digits become digits and letters letters of the same case; a country code, separators and an address's domain ending stay."""
+    """Digits become digits and letters letters of the same case; a country code, separators and an address's domain ending stay.
+
+    Where all surrogates of that form are taken, e-mail addresses get letters in front and numbers digits at the end.
+    """
     last = F.when(F.col("type") == "email", F.length(value) - F.instr(F.reverse(value), ".") + 1).otherwise(F.length(value))
     first = F.when(F.col("type") == "phone", F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0))).otherwise(0)
 
@@ -62,15 +75,21 @@ def _same_format(value: str, digest: str) -> Column:
         return F.length(F.regexp_replace(F.substring(F.col(value), F.lit(1), place), SPACING, ""))
 
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: (_digit(digest, 3 * k, 254) + 1).cast("string"))
-    return F.when(F.col("type") == "address", F.array_join(octets, ".")).otherwise(F.array_join(F.transform(F.split(value, ""), changed), ""))
+    return F.when(F.col("type") == "address", F.array_join(octets, ".")).otherwise(
+        F.concat(
+            F.when(F.col("type") == "email", _grown(digest, lambda n: F.char(97 + n % 26))).otherwise(""),
+            F.array_join(F.transform(F.split(value, ""), changed), ""),
+            F.when(F.col("type").isin("number", "phone"), _grown(digest, lambda n: (n % 10).cast("string"))).otherwise(""),
+        )
+    )
 
 
 def _made_name(digest: str) -> Column:
-    """A name of four syllables in the original's script, ending as its gender does."""
+    """A name of four syllables or more in the original's script, ending as its gender does."""
     def of(script: str) -> Column:
         syllables = F.array(*map(F.lit, SYLLABLES[script]))
         ending = F.element_at(F.create_map(*(F.lit(x) for pair in ENDINGS[script].items() for x in pair)), F.col("role"))
-        return F.initcap(F.concat(*(syllables[_digit(digest, F.lit(3 * k), 20)] for k in range(4)), ending))
+        return F.initcap(F.concat(*(syllables[_digit(digest, F.lit(3 * k), 20)] for k in range(4)), _grown(digest, lambda n: F.get(syllables, n % 20)), ending))
 
     return F.when(F.col("part").rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
