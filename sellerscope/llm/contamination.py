@@ -1,7 +1,7 @@
 """Benchmark passages in training documents, found through a positional inverted index.
 
 Everything here is a DataFrame plan. Postings are kept only for each passage's rarest
-words, since a passage can occur only where those stand at the right distance.
+words: one more than a near match may miss, so that one of them stands in place in every match.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from sellerscope.llm.workspace import Workspace
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Rarest words of a passage whose positions are intersected.
-ANCHORS = 2
 #: Share of a passage's words that must stand in place for a proximity match.
 NEAR = 0.8
 #: The benchmark's tables are broadcast up to this many rows; larger ones are joined by shuffling.
@@ -40,7 +38,7 @@ def find_passages(
     Returns one row per input document: the id, ``n_words``, ``n_hit`` (words inside an
     occurring run), ``items`` (ids of the benchmark items with such runs, sorted) and
     ``near_items`` (items with a run of which at least four fifths of the words stand in
-    place, around its rarest ones). An item with fewer words is one run; an item without
+    place). An item with fewer words is one run; an item without
     words never occurs. Null and empty documents have no words. Rows that repeat a document
     id share the search but are measured one by one. Other columns are not read.
     """
@@ -50,7 +48,8 @@ def find_passages(
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     runs = items.select("item", "words", F.explode(starts).alias("start")).select("item", F.slice("words", F.col("start"), window).alias("phrase"))
     runs = work.stage(runs.groupBy("phrase").agg(F.collect_set("item").alias("items")).withColumn("run", F.monotonically_increasing_id()))
-    terms = runs.select("run", F.posexplode("phrase").alias("at", "term"))
+    missing = F.size("phrase") - F.ceil(NEAR * F.size("phrase"))
+    terms = runs.select("run", (missing + 1).alias("anchors"), F.posexplode("phrase").alias("at", "term"))
 
     occurrences = docs.select("id", F.posexplode(words("text")).alias("position", "term"))
     vocabulary = work.stage(terms.select("term").distinct())
@@ -61,20 +60,15 @@ def find_passages(
         terms.join(counts, "term", "left")
         .withColumn("n", F.coalesce("n", F.lit(0)))
         .withColumn("rank", F.row_number().over(rarest))
-        .where(F.col("rank") <= ANCHORS)
-        .withColumn("needed", F.count("*").over(Window.partitionBy("run")))
-        .withColumn("least", F.min("n").over(Window.partitionBy("run")))
-        .where("least > 0")
-        .select("run", "at", "term", "needed")
+        .where((F.col("rank") <= F.col("anchors")) & (F.col("n") > 0))
+        .select("run", "at", "term")
     )
     aligned = (
         occurrences.where("id is not null")
         .join(_small(anchors), "term")
-        .select("id", "run", (F.col("position") - F.col("at")).alias("start"), "at", "needed")
+        .select("id", "run", (F.col("position") - F.col("at")).alias("start"))
         .where("start >= 0")
-        .groupBy("id", "run", "start")
-        .agg(F.count_distinct("at").alias("found"), F.first("needed").alias("needed"))
-        .where("found = needed")
+        .distinct()
     )
     places = work.stage(aligned.join(_small(runs), "run").groupBy("id").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("places")))
 
