@@ -15,6 +15,7 @@ from sellerscope.llm.workspace import Workspace
 #: Titles and given names that mark a person's name, by gender.
 MALE_TITLES = "Mr Sir Herr Monsieur Señor Sr Господин"
 FEMALE_TITLES = "Mrs Ms Miss Madam Frau Madame Mme Mlle Señora Sra Госпожа"
+OTHER_TITLES = "Dr Prof Professor Doctor Rev Доктор Профессор"
 MALE_NAMES = (
     "James John Robert Michael William David Richard Joseph Thomas Charles Daniel Matthew Mark Paul Peter George Hans Klaus Jürgen Stefan "
     "Pierre Jean Luc Jacques Carlos José Juan Miguel Pedro Luis Иван Пётр Алексей Сергей Дмитрий"
@@ -23,15 +24,22 @@ FEMALE_NAMES = (
     "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Emma Anna Laura Julia Alice Jane Monika Ursula Sabine Petra "
     "Marie Sophie Claire Camille María Carmen Lucía Isabel Elena Анна Мария Ольга Елена Наталья"
 )
-_NAME = r"\p{Lu}[\p{L}'’-]+"
 _either = lambda words: "|".join(words.split())
+TITLES = _either(f"{MALE_TITLES} {FEMALE_TITLES} {OTHER_TITLES}")
+_NAME = rf"(?!(?:{TITLES})(?![\p{{L}}'’-]))\p{{Lu}}[\p{{L}}'’-]+"
+#: Numbers in pairs, with a trunk zero, or with a country code in any grouping; dates and decimals are none.
+_GROUPED = (
+    r"(?:\d{2,3}(?:[ .-]\d\d){3,4}|\d(?:[ .-]\d\d){4}"
+    r"|(?!0\.|\d\d[ .-]\d\d[ .-]\d{4}(?!\d))(?=(?:[ .-]?\d){8,15}(?![ .-]?\d))0\d{1,4}(?:[ .-]\d{2,7}){1,5}"
+    r"|(?=\+(?:[ .()-]{0,3}\d){8,15}(?![ .-]?\d))\+\d{1,4}(?:[ .()-]{1,3}\d{1,7}){1,7})"
+)
 #: Patterns of the types, in the order in which they are tried at each place.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "number": r"(?<![\w.+])(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)",
-    "phone": r"(?<![\w.+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ -])\d{3,4}[ .-]?\d{3,4}|\d{3}\.\d{3}\.\d{4}|\+\d{8,15})(?!\w)",
-    "name": rf"(?<!\w)(?:(?:{_either(MALE_TITLES)}|{_either(FEMALE_TITLES)})\.? {_NAME}(?: {_NAME})?|(?:{_either(MALE_NAMES)}|{_either(FEMALE_NAMES)}) {_NAME})",
+    "phone": rf"(?<![\w.+])(?:{_GROUPED}(?![ .-]?\d)|" r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ -])\d{3,4}[ .-]?\d{3,4}|\d{3}\.\d{3}\.\d{4}|\+\d{8,15})(?!\w)",
+    "name": rf"(?<!\w)(?:(?:(?:{TITLES})\.? )++{_NAME}(?: {_NAME})?|(?:{_either(MALE_NAMES)}|{_either(FEMALE_NAMES)}) {_NAME})",
 }
 ANY = "|".join(PATTERNS.values())
 #: What may stand between the digits of one number, however it is written.
@@ -102,6 +110,7 @@ def replace_personal_data(docs: DataFrame, key: str, *, id_col: str = "doc_id",
     get different ones, and no surrogate equals a value that occurs. E-mail addresses count as
     equal without regard to case, and a number keeps its new digits however it is spaced. Names are replaced word by word, so "Mr Smith" and "John
     Smith" keep the same family name; titles stay. Who has no ``key`` cannot redo the mapping.
+    Persons are found by a title or a listed given name; others stay as they are.
     Null texts stay null and texts without personal data stay as they are. Columns named
     ``n_replaced`` are replaced.
     """
@@ -113,9 +122,9 @@ def replace_personal_data(docs: DataFrame, key: str, *, id_col: str = "doc_id",
     kind = F.coalesce(*(F.when(value.rlike(rf"^(?:{p})$"), name) for name, p in PATTERNS.items()), F.lit("number"))
     places = work.stage(found.select("row", F.explode(F.array_distinct("values")).alias("value")).distinct())
     typed = places.select("value").distinct().withColumn("type", kind)
-    title = rf"^(?:{_either(MALE_TITLES)}|{_either(FEMALE_TITLES)})\.?$"
+    title = rf"^(?:{TITLES})\.?$"
     words = F.filter(F.split("value", " "), lambda w: ~w.rlike(title))
-    female = value.rlike(rf"^(?:{_either(FEMALE_TITLES)}|{_either(FEMALE_NAMES)})\b")
+    female = value.rlike(rf"^(?:(?:{_either(OTHER_TITLES)})\.? )*(?:{_either(FEMALE_TITLES)}|{_either(FEMALE_NAMES)})\b")
     people = F.transform(
         words,
         lambda w, k: F.struct(w.alias("part"), F.when(k == F.size(words) - 1, "family").when(female, "female").otherwise("male").alias("role")),
@@ -141,7 +150,7 @@ def replace_personal_data(docs: DataFrame, key: str, *, id_col: str = "doc_id",
         if waiting.isEmpty():
             break
 
-    titles = F.regexp_extract("value", rf"^(?:(?:{_either(MALE_TITLES)}|{_either(FEMALE_TITLES)})\.? )?", 0)
+    titles = F.regexp_extract("value", rf"^(?:(?:{TITLES})\.? )*", 0)
     joined = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "surrogate"))), lambda p: p["surrogate"]), " ")
     mapping = work.stage(
         parts.join(settled, ["type", "part", "role"]).groupBy("value", "type").agg(joined.alias("new"))
