@@ -13,6 +13,7 @@ from sellerscope.llm.minhash import near_duplicates
 from sellerscope.llm.mixture import mix_sources
 from sellerscope.llm.pivots import near_vectors
 from sellerscope.llm.quality import score_quality
+from sellerscope.llm.repetition import measure_repetition
 from sellerscope.llm.surrogates import replace_personal_data
 from sellerscope.llm.training_order import training_shards
 
@@ -100,3 +101,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page."""
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents judged by length and by how much they repeat themselves."""
+    measured = measure_repetition(_table(spark, folder, "documents"))
+    failed = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & ~F.col("repetitive")).alias("kept"), "line_share", "run_shares",
+    )
