@@ -66,11 +66,6 @@ def money_total(c) -> Column:
     return F.coalesce(F.sum(money(c)), F.lit(0).cast(MONEY_SUM)).cast("double")
 
 
-def money_mean(c) -> Column:
-    """Mean of money from its exact sum, NULL when nothing to average."""
-    return (F.sum(money(c)).cast("double") / F.count(col_of(c))).cast("double")
-
-
 def flag_mean(c) -> Column:
     """Mean of a boolean as 1/0."""
     return F.avg(col_of(c).cast("double"))

@@ -5,17 +5,15 @@ None of these funnels a whole column through one task or the driver:
 * Quantiles first bound each wanted rank with an approximate sketch
   (``percentile_approx``, partial-aggregated), then select the exact order
   statistic among the few values inside the bounds.
-* Rank percentiles cut the value range into many order-preserving buckets, rank
-  inside each bucket, with frequent values collapsed to one weighted row, and add
-  the counts of earlier buckets.
+* Rank percentiles count equal values, range-partition the distinct ones, rank
+  inside each slice and add the counts of earlier slices.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerscope.functions.columns import finite
@@ -23,8 +21,6 @@ from sellerscope.session import cut
 
 # Relative rank error of the sketch that brackets each exact quantile.
 SKETCH_ACCURACY = 10000
-# Buckets per metric for rank percentiles; each holds about 1/RANK_BUCKETS of the values.
-RANK_BUCKETS = 4096
 
 
 def unpivot(df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str = "column_name",
@@ -164,66 +160,44 @@ def standardize(df: DataFrame, columns: Sequence[str], negate: Sequence[str] = (
     return out.drop(*drop)
 
 
-def _bucket(x: Column, mean: Column, sd: Column, buckets: int) -> Column:
-    """Order-preserving bucket of x: equal-width cells of atan of its standard score."""
-    u = F.when(sd > 0, (x - mean) / sd).otherwise(F.lit(0.0))
-    b = F.floor(F.lit(float(buckets)) * (F.atan(u) / F.lit(math.pi) + F.lit(0.5)))
-    return F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1)).cast("int")
+def value_percentiles(values: DataFrame, groups: Sequence[str], value: str, slices: int | None = None) -> DataFrame:
+    """Average-rank percentile (0-100] of each distinct value among its group's rows.
 
+    score = 100 (rows below + (rows equal + 1) / 2) / rows; 50 in a group with a single
+    distinct value. Returns ``groups``, ``value`` and ``score``. Nulls must be left out before.
 
-def rank_percentiles(df: DataFrame, keys: Sequence[str], columns: dict[str, str], buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Add an average-rank percentile (0-100] column for each ``{out: source}`` pair.
+    The distinct values are range-partitioned, so that Spark's sampled bounds give every
+    slice its share however the values lie; each slice adds the totals of earlier slices.
+    """
+    counted = values.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("equal"))
+    order = [*groups, value]
+    ranged = counted.repartitionByRange(slices, *order) if slices else counted.repartitionByRange(*order)
+    sliced = cut(ranged.withColumn("slice", F.spark_partition_id()))
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*groups, "slice").agg(F.sum("equal").alias("rows"), F.count(F.lit(1)).alias("values")).select(
+        *groups, "slice", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset"),
+        F.sum("rows").over(whole).alias("n"), F.sum("values").over(whole).alias("values"),
+    )
+    through = F.sum("equal").over(Window.partitionBy(*groups, "slice").orderBy(value))
+    below = F.col("offset") + F.col("through") - F.col("equal")
+    score = F.when(F.col("values") == 1, 50.0).otherwise(100.0 * (below + (F.col("equal") + 1.0) / 2.0) / F.col("n"))
+    # One row per slice and group it holds: no more than slices and groups together.
+    return sliced.withColumn("through", through).join(F.broadcast(totals), [*groups, "slice"]).select(*groups, value, score.alias("score"))
 
-    score = 100 (values below x + (values equal to x + 1) / 2) / values, over all
-    rows with a value; 50 for every value of a column with a single distinct value.
-    ``keys`` identify a row and are never null.
 
-    Rows are ranked inside (column, bucket). A value that fills more than a bucket's
-    fair share of rows enters its bucket as one weighted row, so ties of any size
-    never meet in one task; there are fewer such values than buckets.
+def rank_percentiles(df: DataFrame, keys: Sequence[str], columns: dict[str, str], buckets: int | None = None) -> DataFrame:
+    """Add an average-rank percentile (0-100] column for each ``{out: source}`` pair.
+
+    Percentiles are those of ``value_percentiles`` over all rows with a value, cut into
+    ``buckets`` slices (by default the session's shuffle partitions). ``keys`` identify a row
+    and are never null.
     """
     df = cut(df)
-    measures = {"n": F.count, "mean": F.avg, "sd": F.stddev_pop, "least": F.min, "most": F.max}
-    # One row of numbers, read once, so that every pass below cuts the same buckets.
-    found = df.agg(*[f(source).alias(f"{out}_{m}") for out, source in columns.items() for m, f in measures.items()]).first()
-    number = lambda out, m: F.lit(found[f"{out}_{m}"]).cast("double")
-    values = F.array(*[
-        F.struct(
-            F.lit(out).alias("metric"),
-            F.col(source).cast("double").alias("x"),
-            _bucket(F.col(source), number(out, "mean"), number(out, "sd"), buckets).alias("bucket"),
-            number(out, "n").alias("n"),
-            (number(out, "least") == number(out, "most")).alias("constant"),
-        )
-        for out, source in columns.items()
-    ])
+    values = F.array(*[F.struct(F.lit(out).alias("metric"), F.col(source).cast("double").alias("x")) for out, source in columns.items()])
     long = df.select(F.struct(*keys).alias("row"), F.explode(values).alias("v")).select("row", "v.*").where("x is not null")
-
-    common = cut(
-        long.groupBy("metric", "bucket", "x", "n", "constant").agg(F.count(F.lit(1)).alias("weight"))
-        .where(F.col("weight") * buckets > F.col("n"))
-    )
-    rare = long.join(F.broadcast(common.select("metric", "x")), ["metric", "x"], "left_anti").withColumn("weight", F.lit(1).cast("bigint"))
-    weighted = rare.unionByName(common.withColumn("row", F.lit(None).cast(long.schema["row"].dataType)))
-
-    earlier = Window.partitionBy("metric").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = long.groupBy("metric", "bucket").agg(F.count(F.lit(1)).alias("rows")).select(
-        "metric", "bucket", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset")
-    )
-    through = F.sum("weight").over(Window.partitionBy("metric", "bucket").orderBy("x"))
-    equal = F.sum("weight").over(Window.partitionBy("metric", "bucket", "x"))
-    score = F.when(F.col("constant"), 50.0).otherwise(
-        100.0 * (F.col("offset") + F.col("through") - F.col("equal") + (F.col("equal") + 1.0) / 2.0) / F.col("n")
-    )
-    ranked = cut(
-        weighted.withColumn("through", through).withColumn("equal", equal)
-        # At most (columns x buckets) rows: a proven-small broadcast.
-        .join(F.broadcast(offsets), ["metric", "bucket"])
-        .select("row", "metric", "x", score.alias("score"))
-    )
-    shared = ranked.where("row is null").drop("row")
-    scores = ranked.where("row is not null").unionByName(long.select("row", "metric", "x").join(F.broadcast(shared), ["metric", "x"]))
-    wide = scores.groupBy("row").agg(*[F.max(F.when(F.col("metric") == out, F.col("score"))).alias(out) for out in columns])
+    scores = value_percentiles(long, ["metric"], "x", buckets)
+    wide = long.join(scores, ["metric", "x"]).groupBy("row").agg(*[F.max(F.when(F.col("metric") == out, F.col("score"))).alias(out) for out in columns])
     return df.join(wide.select("row.*", *columns), list(keys), "left")
 
 

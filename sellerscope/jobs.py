@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerscope.operators import approx, drivers, explore, facts, followup, outreach, reports, scoring, segments, snapshot, trends
+from sellerscope.operators import approx, asof, drivers, explore, facts, followup, forecast, outreach, reports, scoring, segments, snapshot, trends
 from sellerscope.plans.stages import Stages
 from sellerscope.sources import audit as audit_ops
 from sellerscope.sources import tables as table_ops
@@ -88,6 +88,16 @@ def health_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stages(spark, data_dir).scores
 
 
+def health_scores_as_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores as they stood at the time, to test past flags and forecasts fairly."""
+    return asof.health_scores_as_of_month(_stages(spark, data_dir).monthly)
+
+
+def seller_stop_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sellers will stop selling, and how well that was foreseen before."""
+    return forecast.seller_stop_forecast(_stages(spark, data_dir).monthly)
+
+
 def approx_health_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_health_scores(_stages(spark, data_dir).zscores)
 
@@ -236,6 +246,20 @@ def shipping_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return outreach.shipping_diagnostics(facts.order_seller_facts(tables), times, tables.order_items)
 
 
+def product_review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products behind a seller's bad reviews, apart from late delivery."""
+    tables = load_tables(spark, data_dir)
+    lines = facts.item_categories(tables.order_items, tables.products, tables.category_translation)
+    listings = spark.read.parquet(table_ops.table_path(data_dir, "products"))
+    return outreach.product_review_audit(lines, facts.order_seller_facts(tables), listings)
+
+
+def intervention_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to offer every flagged seller, and where it trails healthy sellers of its category."""
+    v = _sellers(spark, data_dir)
+    return outreach.intervention_briefs(v.snapshot, v.actions, v.stages.monthly, v.stages.zscores)
+
+
 def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sellers(spark, data_dir).features
 
@@ -296,6 +320,11 @@ def intervention_queue(spark: SparkSession, data_dir: str, segment: str = "All",
     return reports.intervention_queue(_sellers(spark, data_dir).view(segment, priority))
 
 
+def report_filter_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report page's figures for every choice of its segment and priority filters."""
+    return reports.report_filter_views(_sellers(spark, data_dir).view())
+
+
 def risk_overview(spark: SparkSession, data_dir: str, month: str = "All", segment: str = "All", state: str = "All",
                   category: str = "All") -> DataFrame:
     return reports.risk_overview(_sellers(spark, data_dir).dashboard, month, segment, state, category)

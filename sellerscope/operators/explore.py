@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerscope.config import DEFAULT, Settings
 from sellerscope.functions.columns import clip, money_total, no_nan
 from sellerscope.functions.stats import describe, pairwise_correlations, standardize
 from sellerscope.operators.facts import distinct_lines
@@ -223,7 +222,3 @@ def table_shapes(stored: dict[str, DataFrame], item_facts_df: DataFrame) -> Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def explore_settings() -> Settings:
-    return DEFAULT

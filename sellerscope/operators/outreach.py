@@ -1,11 +1,14 @@
-"""Lists that account managers act on: lapsed sellers, buyers to win back, product pairs, late hand-overs."""
+"""Lists that account managers act on: lapsed sellers, buyers to win back, product pairs, late
+hand-overs, products behind bad reviews, and briefs on flagged sellers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerscope.functions.columns import days_between, money_total, parse_time
+from sellerscope.config import DEFAULT, HEALTH_METRICS, PLAYBOOKS, Settings
+from sellerscope.functions.columns import days_between, finite, money_total, parse_time
+from sellerscope.functions.stats import exact_quantiles
 
 LAPSED_COLUMNS = (
     "seller_id",
@@ -132,3 +135,78 @@ def shipping_diagnostics(facts: DataFrame, order_times: DataFrame, order_items:
             F.avg(days_between("order_delivered_customer_date", handed)).alias("avg_transit_days"),
         )
     )
+
+
+def product_review_audit(lines: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Products with more bad reviews than their category would explain, per seller.
+
+    ``lines`` are order lines with their category, ``facts`` the order-seller facts. An order's
+    review counts once for every product that the seller sold in it. ``excess_bad_reviews`` is
+    the number above what the category's share of bad reviews predicts for as many reviews;
+    bad reviews of orders that came on time cannot be blamed on the delivery. The listing facts
+    are what to check first.
+    """
+    sales = (
+        lines.where("product_id is not null")
+        .groupBy("order_id", "seller_id", "product_id")
+        .agg(F.coalesce(F.max("category"), F.lit("Unknown")).alias("category"))
+        .join(facts.select("order_id", "seller_id", "review_score", "bad_review", "on_time_delivery"), ["order_id", "seller_id"])
+    )
+    bad = F.col("bad_review") == 1
+    audited = sales.groupBy("seller_id", "product_id").agg(
+        F.max("category").alias("category"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count("review_score").alias("reviewed_orders"),
+        F.avg("review_score").alias("avg_review_score"),
+        F.count_if(bad).alias("bad_reviews"),
+        F.count_if(bad & (F.col("on_time_delivery") == 1)).alias("bad_reviews_on_time"),
+    )
+    rates = audited.groupBy("category").agg((F.sum("bad_reviews") / F.nullif(F.sum("reviewed_orders"), F.lit(0))).alias("category_bad_rate"))
+    expected = F.coalesce(F.col("reviewed_orders") * F.col("category_bad_rate"), F.lit(0.0))
+    return (
+        audited.join(rates, "category")
+        .join(products.select("product_id", "product_photos_qty", "product_description_length"), "product_id", "left")
+        .select(
+            "seller_id", "product_id", "category", "orders", "reviewed_orders", "avg_review_score", "bad_reviews", "bad_reviews_on_time",
+            "category_bad_rate", (F.col("bad_reviews") - expected).alias("excess_bad_reviews"), "product_photos_qty", "product_description_length",
+        )
+    )
+
+
+def intervention_briefs(snapshot: DataFrame, actions: DataFrame, monthly: DataFrame, zscores: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """What to tell the account manager of every flagged seller.
+
+    The weakest metric is the one furthest below average in the seller's weakest component. Its
+    benchmark is the median among healthy sellers of the same category, or among all healthy
+    sellers where the category has none.
+    """
+    month = ["seller_id", "order_month"]
+    latest = (
+        snapshot.select(*month, "primary_category", "lifetime_gmv")
+        .join(monthly.select(*month, *[finite(m).alias(m) for m in HEALTH_METRICS]), month)
+        .join(zscores, month)
+        .join(actions, "seller_id")
+    )
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in HEALTH_METRICS])
+    healthy = latest.where(F.col("health_score") >= settings.thresholds.nurture_min_health).select("primary_category", F.inline(metrics))
+    peers = exact_quantiles(healthy, "value", [0.5], ["metric", "primary_category"], ["peer_median"]).drop("n")
+    overall = exact_quantiles(healthy, "value", [0.5], ["metric"], ["overall_median"]).drop("n")
+
+    weighed = {component: [z.removesuffix("_z") for z, _ in parts] for component, parts in settings.weights.components}
+    # array_min keeps the first of equal z-scores through the metric's place.
+    lowest = lambda names: F.array_min(F.array(*[F.struct(F.col(f"{m}_z").alias("z"), F.lit(HEALTH_METRICS.index(m)).alias("place"), F.lit(m).alias("metric"), F.col(m).alias("value")) for m in names]))
+    weakest = F.coalesce(*[F.when(F.col("dominant_issue") == component, lowest(names)) for component, names in weighed.items()])
+    text = F.coalesce(*[F.when(F.col("recommended_action") == action, F.lit(sentence)) for action, sentence in PLAYBOOKS.items()])
+    return (
+        latest.where(F.col("intervention_priority").isin("High", "Medium"))
+        .withColumn("weakest", weakest)
+        .withColumn("metric", F.col("weakest.metric"))
+        .join(peers, ["metric", "primary_category"], "left")
+        # One row per metric.
+        .join(F.broadcast(overall), "metric", "left")
+        .select(
+            "seller_id", "intervention_priority", "health_score", "dominant_issue", "recommended_action", text.alias("playbook_text"),
+            F.col("metric").alias("weakest_metric"), F.col("weakest.value").alias("metric_value"),
+            F.coalesce("peer_median", "overall_median").alias("benchmark_value"), "lifetime_gmv",
+        )
+    )

@@ -66,3 +66,55 @@ SELECT seller_id, order_month, count(*)::BIGINT AS delivered_orders, count(*) FI
        avg((epoch(arrived) - epoch(handed)) / 86400) AS avg_transit_days
 FROM shipped GROUP BY 1, 2
 """
+
+PRODUCT_REVIEW_AUDIT_SQL = f"""
+WITH {FACT_CTES},
+named AS (
+  SELECT product_id, coalesce(t.product_category_name_english, p.product_category_name, 'Unknown') AS category,
+         product_photos_qty, product_description_length
+  FROM products p LEFT JOIN category_translation t USING (product_category_name)
+),
+sales AS (
+  SELECT DISTINCT i.order_id, i.seller_id, i.product_id, coalesce(n.category, 'Unknown') AS category, review_score, bad_review,
+         on_time_delivery, product_photos_qty, product_description_length
+  FROM order_items i JOIN facts f ON f.order_id = i.order_id AND f.seller_id = i.seller_id LEFT JOIN named n USING (product_id)
+  WHERE i.product_id IS NOT NULL
+),
+rates AS (
+  SELECT category, count(*) FILTER (WHERE bad_review = 1) / nullif(count(review_score), 0)::DOUBLE AS category_bad_rate FROM sales GROUP BY 1
+)
+SELECT seller_id, product_id, category, count(*)::BIGINT AS orders, count(review_score)::BIGINT AS reviewed_orders,
+       avg(review_score) AS avg_review_score, count(*) FILTER (WHERE bad_review = 1)::BIGINT AS bad_reviews,
+       count(*) FILTER (WHERE bad_review = 1 AND on_time_delivery = 1)::BIGINT AS bad_reviews_on_time, category_bad_rate,
+       count(*) FILTER (WHERE bad_review = 1) - coalesce(count(review_score) * category_bad_rate, 0) AS excess_bad_reviews,
+       product_photos_qty, product_description_length
+FROM sales JOIN rates USING (category)
+GROUP BY seller_id, product_id, category, category_bad_rate, product_photos_qty, product_description_length
+"""
+
+_METRICS = ("delivered_rate", "on_time_rate", "avg_late_days", "avg_review_score", "good_review_rate", "repeat_order_rate", "gmv_momentum", "order_momentum")
+_OF = ("fulfillment", "fulfillment", "fulfillment", "satisfaction", "satisfaction", "retention", "growth", "growth")
+_LONG = " UNION ALL ".join(
+    f"SELECT seller_id, primary_category, health_score, dominant_issue, '{c}' AS component, {k} AS place, '{m}' AS metric, {m} AS value, {m}_z AS z FROM newest"
+    for k, (m, c) in enumerate(zip(_METRICS, _OF))
+)
+
+# Every column but the sentence, whose wording is free.
+INTERVENTION_BRIEFS_WITHOUT_TEXT = f"""
+WITH {SELLER_CTES},
+newest AS (
+  SELECT s.seller_id, s.primary_category, s.health_score, s.dominant_issue, {', '.join(f'm.{m}, z.{m}_z' for m in _METRICS)}
+  FROM snapshot s JOIN monthly m USING (seller_id, order_month) JOIN zscores z USING (seller_id, order_month)
+),
+metrics AS ({_LONG}),
+weakest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seller_id ORDER BY z, place) AS rn FROM metrics WHERE component = dominant_issue) WHERE rn = 1
+),
+peers AS (SELECT metric, primary_category, median(value) AS peer FROM metrics WHERE health_score >= 75 GROUP BY 1, 2),
+overall AS (SELECT metric, median(value) AS everyone FROM metrics WHERE health_score >= 75 GROUP BY 1)
+SELECT a.seller_id, a.intervention_priority, a.health_score, a.dominant_issue, a.recommended_action, w.metric AS weakest_metric,
+       w.value AS metric_value, coalesce(p.peer, o.everyone) AS benchmark_value, s.lifetime_gmv
+FROM actions a JOIN snapshot s USING (seller_id) LEFT JOIN weakest w USING (seller_id)
+LEFT JOIN peers p ON p.metric = w.metric AND p.primary_category = w.primary_category LEFT JOIN overall o ON o.metric = w.metric
+WHERE a.intervention_priority IN ('High', 'Medium')
+"""

@@ -7,7 +7,7 @@ population that the scores were ranked in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerscope.config import COMPONENTS
@@ -15,6 +15,7 @@ from sellerscope.functions.columns import money_total
 from sellerscope.functions.stats import exact_quantiles
 
 ALL = "All"
+PRIORITIES = ("High", "Medium", "Low")
 
 
 def _median_or_zero(df: DataFrame, col: str, name: str) -> DataFrame:
@@ -91,14 +92,14 @@ def filter_domains(dashboard: DataFrame) -> DataFrame:
     return values.select("domain", "value", F.row_number().over(w).cast("bigint").alias("position"))
 
 
+def _urgency() -> Column:
+    """0 for the most urgent priority, and so on; unknown ones come last."""
+    return F.coalesce(*[F.when(F.col("intervention_priority") == name, k) for k, name in enumerate(PRIORITIES)], F.lit(len(PRIORITIES)))
+
+
 def intervention_queue(view: DataFrame, size: int = 30) -> DataFrame:
     """First sellers to contact: High, Medium, Low, then weakest health, then seller_id."""
-    rank = (
-        F.when(F.col("intervention_priority") == "High", 0)
-        .when(F.col("intervention_priority") == "Medium", 1)
-        .when(F.col("intervention_priority") == "Low", 2)
-        .otherwise(3)
-    )
+    rank = _urgency()
     ordering = [F.col("_prio").asc(), F.col("health_score").asc_nulls_last(), F.col("seller_id").asc()]
     ranked = view.withColumn("_prio", rank)
     top = ranked.orderBy(*ordering).limit(size)
@@ -115,6 +116,45 @@ def intervention_queue(view: DataFrame, size: int = 30) -> DataFrame:
     )
 
 
+def report_filter_views(view: DataFrame, queue_size: int = 30) -> DataFrame:
+    """Every figure of the filtered seller view, for each choice of segment and priority.
+
+    One row per pair of a segment (or 'All') and a priority (or 'All'), also where no seller
+    passes: the cards of ``portfolio_kpis``, the means of ``component_averages``, the counts of
+    ``driver_mix`` and the sellers of ``intervention_queue`` in its order. Each seller is
+    counted in the four pairs that it passes, so the table is read once.
+    """
+    pair = ["segment", "priority"]
+    passing = view.select(
+        *[c for c in view.columns if c != "segment"],
+        F.explode(F.array(F.lit(ALL), "segment")).alias("segment"),
+    ).select("*", F.explode(F.array(F.lit(ALL), "intervention_priority")).alias("priority"))
+    at_risk = F.col("intervention_priority").isin("High", "Medium")
+    cards = passing.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("merchant_count"),
+        money_total(F.when(at_risk, F.col("lifetime_gmv"))).alias("gmv_at_risk"),
+        F.count_if(F.col("intervention_priority") == "High").alias("high_priority_merchants"),
+        *[F.avg(F.coalesce(F.col(f"{c}_score"), F.lit(0.0))).alias(f"{c}_average") for c in COMPONENTS],
+        *[F.count_if(F.col("dominant_issue") == c).alias(f"{c}_issues") for c in COMPONENTS],
+    )
+    medians = exact_quantiles(passing, "health_score", [0.5], pair, ["median_health"]).drop("n")
+    # Each task passes on only its first sellers of a pair.
+    place = F.row_number().over(Window.partitionBy(*pair).orderBy(_urgency(), F.col("health_score").asc_nulls_last(), "seller_id"))
+    first = passing.withColumn("place", place).where(F.col("place") <= queue_size)
+    queues = first.groupBy(*pair).agg(F.sort_array(F.collect_list(F.struct("place", "seller_id"))).getField("seller_id").alias("queue"))
+
+    segments = view.sparkSession.range(1).select(F.lit(ALL).alias("segment")).union(view.select("segment").where("segment is not null").distinct())
+    pairs = segments.select("segment", F.explode(F.array(*map(F.lit, (ALL, *PRIORITIES)))).alias("priority"))
+    counts = ("merchant_count", "high_priority_merchants", *[f"{c}_issues" for c in COMPONENTS])
+    amounts = ("median_health", "gmv_at_risk", *[f"{c}_average" for c in COMPONENTS])
+    # The three tables have one row per pair.
+    return pairs.join(cards, pair, "left").join(medians, pair, "left").join(queues, pair, "left").fillna(0, counts).fillna(0.0, amounts).select(
+        *pair, "merchant_count", "median_health", "gmv_at_risk", "high_priority_merchants",
+        *[f"{c}_average" for c in COMPONENTS], *[f"{c}_issues" for c in COMPONENTS],
+        F.coalesce("queue", F.array().cast("array<string>")).alias("queue"),
+    )
+
+
 def risk_overview(dashboard: DataFrame, month: str = ALL, segment: str = ALL, state: str = ALL,
                   category: str = ALL) -> DataFrame:
     """Active and at-risk sellers, median health and value at risk over the filtered rows."""

@@ -203,3 +203,21 @@ TOP_CATEGORY_BUCKET_SQL = _q(
          ORDER BY count(*) DESC, primary_category LIMIT 10) t USING (primary_category)
        WHERE m.order_count >= 3"""
 )
+_COMPONENTS = ("fulfillment", "satisfaction", "retention", "growth")
+REPORT_FILTER_VIEWS_SQL = _q(
+    f""", pairs AS (
+          SELECT segment, priority FROM (SELECT 'All' AS segment UNION SELECT segment FROM view WHERE segment IS NOT NULL),
+                 (VALUES ('All'), ('High'), ('Medium'), ('Low')) p(priority)
+        ), passing AS (
+          SELECT p.segment AS s, p.priority AS p, v.*, row_number() OVER (PARTITION BY p.segment, p.priority ORDER BY
+                 CASE intervention_priority WHEN 'High' THEN 0 WHEN 'Medium' THEN 1 ELSE 2 END, health_score, seller_id) AS place
+          FROM pairs p JOIN view v ON p.segment IN ('All', v.segment) AND p.priority IN ('All', v.intervention_priority)
+        )
+        SELECT segment, priority, count(seller_id)::BIGINT AS merchant_count, coalesce(median(health_score), 0.0) AS median_health,
+               coalesce(sum(CASE WHEN intervention_priority IN ('High', 'Medium') THEN CAST(lifetime_gmv AS DECIMAL(20,2)) END), 0)::DOUBLE AS gmv_at_risk,
+               count(*) FILTER (WHERE intervention_priority = 'High')::BIGINT AS high_priority_merchants,
+               {', '.join(f"coalesce(avg(CASE WHEN seller_id IS NOT NULL THEN coalesce({c}_score, 0.0) END), 0.0) AS {c}_average" for c in _COMPONENTS)},
+               {', '.join(f"count(*) FILTER (WHERE dominant_issue = '{c}')::BIGINT AS {c}_issues" for c in _COMPONENTS)},
+               coalesce(list(seller_id ORDER BY place) FILTER (WHERE place <= 30), []) AS queue
+        FROM pairs LEFT JOIN (SELECT * EXCLUDE (segment), s AS segment, p AS priority FROM passing) USING (segment, priority) GROUP BY 1, 2"""
+)

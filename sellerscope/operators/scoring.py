@@ -71,25 +71,25 @@ def percentile_scores(components: DataFrame, settings: Settings = DEFAULT) -> Da
     return scored.drop(*[f"{c}_rank_key" for c in names])
 
 
+def add_labels(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Band, weakest component and drop driver from the scores and their deltas."""
+    t = settings.thresholds
+    driver = first_by_order([f"{c}_score_delta" for c in COMPONENTS], list(COMPONENTS))
+    return (
+        scored.withColumn("health_band", health_band("health_score", t.bands, t.top_band))
+        .withColumn("dominant_issue", first_by_order([f"{c}_score" for c in COMPONENTS], list(COMPONENTS)))
+        .withColumn("health_drop_driver", F.when(F.col("health_score_delta") < 0, driver).otherwise(F.lit("no_decline")))
+    )
+
+
 def add_deltas_and_labels(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Score change since the previous active month, band, weakest component, drop driver."""
-    t = settings.thresholds
     w = Window.partitionBy("seller_id").orderBy("order_month")
     out = scored
     for c in (*COMPONENTS, "health"):
-        out = out.withColumn(
-            f"{c}_score_delta", rounded(F.col(f"{c}_score") - F.lag(f"{c}_score").over(w), t.rank_decimals)
-        )
-    out = out.withColumn("health_band", health_band("health_score", t.bands, t.top_band))
-    out = out.withColumn(
-        "dominant_issue", first_by_order([f"{c}_score" for c in COMPONENTS], list(COMPONENTS))
-    )
-    driver = first_by_order([f"{c}_score_delta" for c in COMPONENTS], list(COMPONENTS))
-    out = out.withColumn(
-        "health_drop_driver",
-        F.when(F.col("health_score_delta") < 0, driver).otherwise(F.lit("no_decline")),
-    )
-    return out
+        change = F.col(f"{c}_score") - F.lag(f"{c}_score").over(w)
+        out = out.withColumn(f"{c}_score_delta", rounded(change, settings.thresholds.rank_decimals))
+    return add_labels(out, settings)
 
 
 def health_scores(monthly: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

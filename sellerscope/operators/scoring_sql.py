@@ -161,3 +161,38 @@ FROM deltas
 )"""
 
 HEALTH_SCORES_SQL = f"WITH {HEALTH_CTES} SELECT * FROM health"
+
+_asof_ranks = ", ".join(
+    f"CASE WHEN min(round({c}_z, 9)) OVER p = max(round({c}_z, 9)) OVER p THEN 50.0 ELSE 100.0 * ("
+    f"rank() OVER (PARTITION BY as_of ORDER BY round({c}_z, 9)) - 1 "
+    f"+ (count(*) OVER (PARTITION BY as_of, round({c}_z, 9)) + 1) / 2.0) / count(*) OVER p END AS {c}_score"
+    for c in _COMPONENTS
+)
+
+HEALTH_SCORES_AS_OF_MONTH_SQL = f"""
+WITH {MONTHLY_CTES},
+pop AS (SELECT a.as_of, monthly.* FROM monthly JOIN (SELECT DISTINCT order_month AS as_of FROM monthly) a ON order_month <= as_of),
+medians AS (SELECT as_of, {_med} FROM pop GROUP BY as_of),
+imputed AS (SELECT as_of, seller_id, order_month, {_imp} FROM pop JOIN medians USING (as_of)),
+moments AS (SELECT as_of, {_mom} FROM imputed GROUP BY as_of),
+zscores AS (SELECT as_of, seller_id, order_month, {_z} FROM imputed JOIN moments USING (as_of)),
+parts AS (
+  SELECT as_of, seller_id, order_month,
+         0.35 * delivered_rate_z + 0.35 * on_time_rate_z + 0.30 * avg_late_days_z AS fulfillment_z,
+         0.6 * avg_review_score_z + 0.4 * good_review_rate_z AS satisfaction_z,
+         repeat_order_rate_z AS retention_z, 0.7 * gmv_momentum_z + 0.3 * order_momentum_z AS growth_z
+  FROM zscores
+),
+comps AS (SELECT *, 0.3 * fulfillment_z + 0.3 * satisfaction_z + 0.2 * retention_z + 0.2 * growth_z AS health_z FROM parts),
+scored AS (SELECT as_of, seller_id, order_month, health_z, {_asof_ranks} FROM comps WINDOW p AS (PARTITION BY as_of)),
+deltas AS (SELECT *, {_deltas} FROM scored WINDOW w AS (PARTITION BY as_of, seller_id ORDER BY order_month))
+SELECT * EXCLUDE (as_of),
+       CASE WHEN health_score <= 25 THEN 'At-Risk' WHEN health_score <= 50 THEN 'Watch'
+            WHEN health_score <= 75 THEN 'Healthy' ELSE 'Strong' END AS health_band,
+       {_first_of([f'{c}_score' for c in _COMPONENTS[:4]], _COMPONENTS[:4])} AS dominant_issue,
+       CASE WHEN health_score_delta < 0 THEN {_first_of([f'{c}_score_delta' for c in _COMPONENTS[:4]], _COMPONENTS[:4])}
+            ELSE 'no_decline' END AS health_drop_driver,
+       CASE WHEN health_score < 25 OR coalesce(health_score_delta <= -20, false) THEN 'High'
+            WHEN health_score < 50 OR coalesce(health_score_delta <= -10, false) THEN 'Medium' ELSE 'Low' END AS intervention_priority
+FROM deltas WHERE order_month = as_of
+"""

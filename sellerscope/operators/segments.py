@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerscope.config import DEFAULT, Settings
-from sellerscope.functions.columns import money_total
 from sellerscope.functions.stats import exact_quantiles, standardize
 from sellerscope.operators.snapshot import intervention_priority, recommended_action
 from sellerscope.session import cut
@@ -202,7 +201,3 @@ def filtered_latest_view(dashboard: DataFrame, segment: str = "All", priority: s
     if priority != "All":
         latest = latest.where(F.col("intervention_priority") == F.lit(priority))
     return latest.select(*VIEW_COLUMNS)
-
-
-def lifetime_money(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(money_total(col).alias(col))

@@ -17,6 +17,7 @@ CASES = [
     ("seller_month_metrics", scoring_sql.SELLER_MONTH_METRICS_SQL, ["seller_id", "order_month"]),
     ("metric_zscores", scoring_sql.METRIC_ZSCORES_SQL, ["seller_id", "order_month"]),
     ("health_scores", scoring_sql.HEALTH_SCORES_SQL, ["seller_id", "order_month"]),
+    ("health_scores_as_of_month", scoring_sql.HEALTH_SCORES_AS_OF_MONTH_SQL, ["seller_id", "order_month"]),
 ]
 
 

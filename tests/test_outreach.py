@@ -7,11 +7,13 @@ import pytest
 from row_checks import assert_same_rows, duck_for
 from sellerscope import jobs
 from sellerscope.operators import outreach_sql as O
+from sellerscope.operators.outreach import product_review_audit
 
 CASES = [
     ("lapsed_sellers", O.LAPSED_SELLERS_SQL, ["seller_id"]),
     ("winback_buyers", O.WINBACK_BUYERS_SQL, ["seller_id", "customer_unique_id"]),
     ("bought_together", O.BOUGHT_TOGETHER_SQL, ["product_a", "product_b"]),
+    ("product_review_audit", O.PRODUCT_REVIEW_AUDIT_SQL, ["seller_id", "product_id"]),
     ("shipping_diagnostics", O.SHIPPING_DIAGNOSTICS_SQL, ["seller_id", "order_month"]),
 ]
 
@@ -21,3 +23,27 @@ CASES = [
 def test_list_matches_reference_sql(spark, request, scale, name, sql, key):
     folder = request.getfixturevalue(scale)
     assert_same_rows(getattr(jobs, name)(spark, folder), duck_for(folder).sql(sql), key, rel=1e-9, abs_tol=1e-7)
+
+
+@pytest.mark.parametrize("scale", ["sf_mid", "sf_odd"])
+def test_briefs_match_reference_sql(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    briefs = jobs.intervention_briefs(spark, folder).cache()
+    told = briefs.columns.copy()
+    told.remove("playbook_text")
+    assert_same_rows(briefs, duck_for(folder).sql(O.INTERVENTION_BRIEFS_WITHOUT_TEXT), ["seller_id"], cols=told, rel=1e-9, abs_tol=1e-7)
+    texts = {(r.recommended_action, r.playbook_text) for r in briefs.collect()}
+    assert len(texts) == len({action for action, _ in texts}) and all(" " in text for _, text in texts)
+
+
+def test_a_review_counts_once_for_each_product_of_the_order(spark):
+    lines = spark.createDataFrame([("o1", "s", "p1", "toys"), ("o1", "s", "p1", "toys"), ("o1", "s", "p2", "toys"), ("o2", "s", "p2", "toys"), ("o3", "s", None, None), ("o2", "s", "p3", None)],
+                                  "order_id string, seller_id string, product_id string, category string")
+    facts = spark.createDataFrame([("o1", "s", 1.0, 1.0, 1.0), ("o2", "s", 5.0, 0.0, 1.0), ("o3", "s", 1.0, 1.0, 0.0)],
+                                  "order_id string, seller_id string, review_score double, bad_review double, on_time_delivery double")
+    products = spark.createDataFrame([("p1", 2, 100)], "product_id string, product_photos_qty long, product_description_length long")
+    found = {r.product_id: r for r in product_review_audit(lines, facts, products).collect()}
+    assert (found["p1"].orders, found["p1"].bad_reviews, found["p2"].orders, found["p2"].bad_reviews) == (1, 1, 2, 1)
+    # Two of the three sales of toys that were reviewed have a bad review.
+    assert found["p1"].category_bad_rate == pytest.approx(2 / 3) and found["p1"].excess_bad_reviews == pytest.approx(1 / 3)
+    assert (found["p3"].category, found["p3"].excess_bad_reviews, found["p3"].product_photos_qty) == ("Unknown", 0.0, None)

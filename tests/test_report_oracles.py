@@ -23,6 +23,7 @@ CASES = [
     ("component_averages", R.COMPONENT_AVERAGES_SQL, ["component"]),
     ("filter_domains", R.FILTER_DOMAINS_SQL, ["domain", "value"]),
     ("intervention_queue", R.INTERVENTION_QUEUE_SQL, ["seller_id"]),
+    ("report_filter_views", R.REPORT_FILTER_VIEWS_SQL, ["segment", "priority"]),
     ("risk_overview", R.RISK_OVERVIEW_SQL, ["active_merchants"]),
     ("monthly_trend", R.MONTHLY_TREND_SQL, ["order_month_str"]),
     ("monthly_segment_trend", R.MONTHLY_SEGMENT_TREND_SQL, ["order_month_str", "segment"]),
