@@ -425,19 +425,17 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- batch, exports and reports
 
 def result_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The seven result tables as their own jobs return them, from one set of shared stages."""
+    """The seven result tables from one set of shared stages; all name a seller's learned segment."""
     stages = _stages(spark, data_dir)
-    views = SellerViews(stages)
-    learned = SellerViews(stages, learned=True)
-    learned._cache["snapshot_metrics"] = views.snapshot_metrics
+    v = SellerViews(stages, learned=True)
     return {
         "seller_month_metrics": stages.monthly,
         "health_scores": stages.scores,
-        "segment_merchants": segments.segment_merchants(learned.snapshot, learned.actions, learned.segments),
+        "segment_merchants": segments.segment_merchants(v.snapshot, v.actions, v.segments),
         "feature_importance": drivers.feature_importance(stages.scored),
         "regression_summaries": drivers.regression_summaries(drivers.regression_sample(stages.scored)),
-        "dashboard_dataset": views.dashboard,
-        "interventions": segments.interventions(views.snapshot, views.actions, views.segments),
+        "dashboard_dataset": v.dashboard,
+        "interventions": segments.interventions(v.snapshot, v.actions, v.segments),
     }
 
 

@@ -1,16 +1,17 @@
 """The whole seller-health batch: raw tables in, seven result tables and the report payload out.
 
-Each stage writes its table as Parquet under the shared checkpoint folder, exports
-it as CSV, then records ``{fingerprint of the inputs, rows, staged folder}`` under
-``<results>/_stages``. Later stages read the Parquet tables, which cuts the lineage
-and means a restarted run sees exactly what an uninterrupted one saw. With
-``resume=True`` a stage is skipped when its record matches the current input
-fingerprint and both folders carry Spark's ``_SUCCESS`` marker; a partly written
-folder has no marker, so it is never read.
+Each stage writes its table as Parquet under ``<results>/_stages``, exports it as CSV,
+then records ``{fingerprint of the inputs and settings, rows}`` beside it. Later stages
+read the Parquet tables, which cuts the lineage and means a restarted run sees exactly
+what an uninterrupted one saw. A fresh run first withdraws the records of earlier runs.
+With ``resume=True`` a stage is skipped when its record matches the current fingerprint
+and both folders carry Spark's ``_SUCCESS`` marker; a partly written folder has no
+marker, so it is never read, and the stage's next run replaces it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from sellerscope.config import DEFAULT, Settings
 from sellerscope.operators import drivers, reports, segments, snapshot
 from sellerscope.plans.stages import Stages
-from sellerscope.session import work_location
 from sellerscope.sources import exports, storage
 from sellerscope.sources.tables import SCHEMAS, load_tables, table_path
 
@@ -45,7 +45,8 @@ class HealthBatch:
         self.resume = resume
         # Checks every table and required column before anything is written.
         self.tables = load_tables(spark, input_location, fmt)
-        self.fingerprint = storage.fingerprint(spark, [table_path(input_location, n, fmt) for n in SCHEMAS])
+        inputs = storage.fingerprint(spark, [table_path(input_location, n, fmt) for n in SCHEMAS])
+        self.fingerprint = hashlib.sha256(f"{inputs} {settings}".encode()).hexdigest()
         self.stages = Stages(self.tables, settings)
         self.ran: list[str] = []
         self.reused: list[str] = []
@@ -55,6 +56,9 @@ class HealthBatch:
     def _record_path(self, stage: str) -> str:
         return f"{self.results}/_stages/{stage}.json"
 
+    def _staged(self, stage: str) -> str:
+        return f"{self.results}/_stages/{stage}"
+
     def _folder(self, stage: str) -> str:
         return self.report if stage == "report_payload" else exports.table_folder(self.results, stage)
 
@@ -73,25 +77,24 @@ class HealthBatch:
         if stage == "report_payload":
             manifest = exports.read_payload_manifest(self.spark, self.report)
             return bool(manifest) and manifest.get("fingerprint") == self.fingerprint
-        staged = rec.get("staged")
-        return bool(staged) and storage.is_complete(self.spark, staged) and storage.is_complete(self.spark, self._folder(stage))
+        return storage.is_complete(self.spark, self._staged(stage)) and storage.is_complete(self.spark, self._folder(stage))
 
-    def _mark(self, stage: str, status: str, rows: int | None = None, staged: str | None = None) -> None:
-        rec = {"stage": stage, "status": status, "fingerprint": self.fingerprint, "rows": rows, "staged": staged}
+    def _mark(self, stage: str, status: str, rows: int | None = None) -> None:
+        rec = {"stage": stage, "status": status, "fingerprint": self.fingerprint, "rows": rows}
         storage.write_text(self.spark, self._record_path(stage), json.dumps(rec))
 
     def _table(self, stage: str, build) -> DataFrame:
         """The stage's table: reused if complete, else built, staged as Parquet and exported as CSV."""
         if self._completed(stage):
             self.reused.append(stage)
-            return self.spark.read.parquet(json.loads(storage.read_text(self.spark, self._record_path(stage)))["staged"])
+            return self.spark.read.parquet(self._staged(stage))
         self._mark(stage, "writing")
-        staged = work_location(self.spark, stage)
+        staged = self._staged(stage)
         typed = [c.split(" ") for c in exports.RESULT_SCHEMAS[stage].split(", ")]
-        build().select(*[F.col(name).cast(kind) for name, kind in typed]).write.mode("append").parquet(staged)
+        build().select(*[F.col(name).cast(kind) for name, kind in typed]).write.mode("overwrite").parquet(staged)
         out = self.spark.read.parquet(staged)
         exports.write_csv(out, self._folder(stage))
-        self._mark(stage, "done", out.count(), staged)
+        self._mark(stage, "done", out.count())
         self.ran.append(stage)
         return out
 
@@ -100,6 +103,9 @@ class HealthBatch:
     def run(self, until: str | None = None) -> DataFrame:
         """Run (or finish) the batch; ``until`` stops after the named stage."""
         s = self.settings
+        if not self.resume:
+            for stage in STAGES:
+                self._mark(stage, "open")
         monthly = self._table("seller_month_metrics", lambda: self.stages.monthly)
         scores = self._table("health_scores", lambda: self.stages.scores)
         if until == "health_scores" or until == "seller_month_metrics":
