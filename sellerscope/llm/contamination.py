@@ -1,7 +1,9 @@
 """Benchmark passages in training documents, found through a positional inverted index.
 
-Everything here is a DataFrame plan. Postings are kept only for each passage's rarest
-words: one more than a near match may miss, so that one of them stands in place in every match.
+Everything here is a DataFrame plan. Postings are kept only for the rarest words of each
+passage, and their lists are intersected where the same shift brings a document and a
+benchmark text into line: of a few words more than a near match may miss, all others must
+stand in place.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Share of a passage's words that must stand in place for a proximity match.
 NEAR = 0.8
+#: Rarest words of a passage that must stand in place together before a document's text is compared.
+TOGETHER = 3
 #: The benchmark's tables are broadcast up to this many rows; larger ones are joined by shuffling.
 BROADCAST_ROWS = 500_000
 
@@ -44,59 +48,62 @@ def find_passages(
     """
     work = Workspace(docs.sparkSession, "passages")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).alias("item"), words("text").alias("words")).where("size(words) > 0")
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    runs = items.select("item", "words", F.explode(starts).alias("start")).select("item", F.slice("words", F.col("start"), window).alias("phrase"))
-    runs = work.stage(runs.groupBy("phrase").agg(F.collect_set("item").alias("items")).withColumn("run", F.monotonically_increasing_id()))
-    missing = F.size("phrase") - F.ceil(NEAR * F.size("phrase"))
-    terms = runs.select("run", (missing + 1).alias("anchors"), F.posexplode("phrase").alias("at", "term"))
+    items = benchmark.select(F.col(item_col).alias("item"), words("text").alias("passage")).where("size(passage) > 0")
+    entries = items.groupBy("passage").agg(F.collect_set("item").alias("items")).withColumn("length", F.least(F.size("passage"), F.lit(window)))
+    entries = work.stage(entries.withColumn("entry", F.monotonically_increasing_id()).withColumn("missing", F.col("length") - F.ceil(NEAR * F.col("length")).cast("int")))
 
+    terms = entries.select("entry", "length", "missing", (F.size("passage") - F.col("length")).alias("last"), F.posexplode("passage").alias("at", "term"))
     occurrences = docs.select("id", F.posexplode(words("text")).alias("position", "term"))
     vocabulary = work.stage(terms.select("term").distinct())
     counts = work.stage(occurrences.select("term").join(_small(vocabulary), "term").groupBy("term").agg(F.count("*").alias("n")))
 
-    rarest = Window.partitionBy("run").orderBy("n", "term", "at")
+    run = Window.partitionBy("entry", "start")
+    starts = F.sequence(F.greatest(F.col("at") - F.col("length") + 1, F.lit(0)), F.least("at", "last"))
+    together = F.least(F.col("length") - F.col("missing"), F.lit(TOGETHER))
+    # A word that no document holds is missing everywhere.
     anchors = work.stage(
         terms.join(counts, "term", "left")
         .withColumn("n", F.coalesce("n", F.lit(0)))
-        .withColumn("rank", F.row_number().over(rarest))
-        .where((F.col("rank") <= F.col("anchors")) & (F.col("n") > 0))
-        .select("run", "at", "term")
+        .select("*", together.alias("together"), F.explode(starts).alias("start"))
+        .withColumn("absent", F.count_if(F.col("n") == 0).over(run))
+        .withColumn("rank", F.row_number().over(run.orderBy("n", "term", "at")))
+        .where((F.col("absent") <= F.col("missing")) & (F.col("rank") <= F.col("missing") + F.col("together")) & (F.col("n") > 0))
+        .select("entry", "at", "term", "together")
+        .distinct()
     )
     aligned = (
         occurrences.where("id is not null")
         .join(_small(anchors), "term")
-        .select("id", "run", (F.col("position") - F.col("at")).alias("start"))
-        .where("start >= 0")
-        .distinct()
+        .groupBy("id", "entry", (F.col("position") - F.col("at")).alias("shift"), "together")
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= F.col("together"))
     )
-    places = work.stage(aligned.join(_small(runs), "run").groupBy("id").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("places")))
+    places = aligned.join(_small(entries), "entry").groupBy("id").agg(F.collect_list(F.struct("shift", "length", "passage", "items")).alias("places"))
+    # Always a sort-merge join, so that the plan is the same for every size of the corpus.
+    held = docs.join(work.stage(places).hint("merge"), "id", "left").select("id", words("text").alias("words"), F.coalesce("places", F.array()).alias("places"))
 
-    in_place = F.transform(
-        F.filter("places", lambda p: p["start"] < F.size("words")),
-        lambda p: F.struct(
-            p["start"].alias("start"),
-            F.size(p["phrase"]).alias("length"),
-            p["items"].alias("items"),
-            F.aggregate(
-                F.zip_with(F.slice("words", p["start"] + 1, F.size(p["phrase"])), p["phrase"], lambda a, b: F.when(a == b, 1).otherwise(0)),
-                F.lit(0),
-                lambda total, same: total + same,
-            ).alias("same"),
+    in_place = lambda p: F.transform(p["passage"], lambda word, k: F.coalesce((F.get("words", p["shift"] + k) == word).cast("int"), F.lit(0)))
+    runs = lambda p: F.transform(
+        F.sequence(F.greatest(-p["shift"], F.lit(0)), F.size(p["passage"]) - p["length"]),
+        lambda start: F.struct(
+            (p["shift"] + start).alias("start"),
+            F.aggregate(F.slice(p["same"], start + 1, p["length"]), F.lit(0), lambda total, one: total + one).alias("same"),
         ),
     )
-    measured = (
-        docs.join(places, "id", "left")
-        .select("id", words("text").alias("words"), "places")
-        .select("id", F.size("words").alias("n_words"), F.coalesce(in_place, F.array()).alias("places"))
-        .withColumn("exact", F.filter("places", lambda p: p["same"] == p["length"]))
+    compared = F.transform("places", lambda p: F.struct(p["shift"].alias("shift"), p["length"].alias("length"), p["passage"].alias("passage"), p["items"].alias("items"), in_place(p).alias("same")))
+    inside = F.filter(compared, lambda p: F.size(p["passage"]) - p["length"] >= -p["shift"])
+    measured = held.select("id", F.size("words").alias("n_words"), inside.alias("places")).select(
+        "id", "n_words", F.transform("places", lambda p: F.struct(p["length"].alias("length"), p["items"].alias("items"), runs(p).alias("runs"))).alias("places")
     )
-    covered = F.flatten(F.transform("exact", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1)))
+    exact_runs = lambda p: F.filter(p["runs"], lambda r: r["same"] == p["length"])
+    covered = F.flatten(F.flatten(F.transform("places", lambda p: F.transform(exact_runs(p), lambda r: F.sequence(r["start"], r["start"] + p["length"] - 1)))))
+    exact = F.filter("places", lambda p: F.exists(p["runs"], lambda r: r["same"] == p["length"]))
+    near = F.filter("places", lambda p: F.exists(p["runs"], lambda r: r["same"] >= NEAR * p["length"]))
     of_items = lambda places: F.array_sort(F.array_distinct(F.flatten(F.transform(places, lambda p: p["items"]))))
     return measured.select(
         F.col("id").alias(id_col),
         F.col("n_words").cast("long").alias("n_words"),
         F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
-        of_items("exact").alias("items"),
-        of_items(F.filter("places", lambda p: p["same"] >= NEAR * p["length"])).alias("near_items"),
+        of_items(exact).alias("items"),
+        of_items(near).alias("near_items"),
     )
