@@ -43,7 +43,8 @@ def drop_shared_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     lines = work.stage(docs.where("id is not null").mapInArrow(keys, "id long, line binary"))
     held = lines if min_docs < 2 else lines.distinct() if _repeats(docs) else lines
     shared = work.stage(held.groupBy("line").agg(F.count("*").alias("docs"), F.max("id").alias("last")).where(F.col("docs") >= min_docs).drop("docs"))
-    drops = work.stage(lines.join(shared, "line").where("id < last").groupBy("id").agg(F.collect_set("line").alias("drops")))
+    # Always sort-merge joins, so that the plan is the same for every size of the corpus.
+    drops = work.stage(lines.join(shared.hint("merge"), "line").where("id < last").groupBy("id").agg(F.collect_set("line").alias("drops")))
 
     def rebuild(batches):
         for batch in batches:
@@ -57,7 +58,7 @@ def drop_shared_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
                 texts.append(b"\n".join(kept).decode())
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(totals, pa.int64()), pa.array(dropped, pa.int64()), pa.array(texts, pa.string())], [id_col, "n_lines", "n_dropped", "text"])
 
-    return docs.join(drops, "id", "left").mapInArrow(rebuild, f"`{id_col}` long, n_lines long, n_dropped long, text string")
+    return docs.join(drops.hint("merge"), "id", "left").mapInArrow(rebuild, f"`{id_col}` long, n_lines long, n_dropped long, text string")
 
 
 def _repeats(docs: DataFrame) -> bool:
