@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,9 +94,17 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     return training_shards(_table(spark, folder, "documents"))
 
 
-def private_documents(spark: SparkSession, folder: str, key: str = "replace this key") -> DataFrame:
-    """Documents with surrogates in place of personal data."""
-    return replace_personal_data(_table(spark, folder, "documents"), key)
+#: Setting that holds the secret key of the surrogates. Jobs with the same key make the same replacements.
+SURROGATE_KEY = "spark.sellerscope.surrogateKey"
+
+
+def private_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with surrogates in place of personal data.
+
+    The key comes from the session's settings. Without one a new key is drawn and forgotten, so
+    that nobody can redo the mapping, nor carry it on in a later job.
+    """
+    return replace_personal_data(_table(spark, folder, "documents"), spark.conf.get(SURROGATE_KEY, None) or token_hex(32))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

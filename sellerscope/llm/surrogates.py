@@ -26,6 +26,8 @@ FEMALE_NAMES = (
 )
 _either = lambda words: "|".join(words.split())
 TITLES = _either(f"{MALE_TITLES} {FEMALE_TITLES} {OTHER_TITLES}")
+#: Titles in front of one name. Java's matcher needs stack for each turn of a repeated group, so all repeated groups are bounded.
+MOST_TITLES = 4
 _NAME = rf"(?!(?:{TITLES})(?![\p{{L}}'’-]))\p{{Lu}}[\p{{L}}'’-]+"
 #: Numbers in pairs, with a trunk zero, or with a country code in any grouping; dates and decimals are none.
 _GROUPED = (
@@ -35,11 +37,11 @@ _GROUPED = (
 )
 #: Patterns of the types, in the order in which they are tried at each place.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "number": r"(?<![\w.+])(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)",
     "phone": rf"(?<![\w.+])(?:{_GROUPED}(?![ .-]?\d)|" r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ -])\d{3,4}[ .-]?\d{3,4}|\d{3}\.\d{3}\.\d{4}|\+\d{8,15})(?!\w)",
-    "name": rf"(?<!\w)(?:(?:(?:{TITLES})\.? )++{_NAME}(?: {_NAME})?|(?:{_either(MALE_NAMES)}|{_either(FEMALE_NAMES)}) {_NAME})",
+    "name": rf"(?<!\w)(?:(?:(?:{TITLES})\.? ){{1,{MOST_TITLES}}}+{_NAME}(?: {_NAME})?|(?:{_either(MALE_NAMES)}|{_either(FEMALE_NAMES)}) {_NAME})",
 }
 ANY = "|".join(PATTERNS.values())
 #: What may stand between the digits of one number, however it is written.
@@ -70,9 +72,9 @@ def _same_format(value: str, digest: str) -> Column:
     last = F.when(F.col("type") == "email", F.length(value) - F.instr(F.reverse(value), ".") + 1).otherwise(F.length(value))
     first = F.when(F.col("type") == "phone", F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0))).otherwise(0)
 
-    def changed(char: Column, place: Column) -> Column:
+    def changed(char: Column, place: Column, kept: Column) -> Column:
         new = (
-            F.when((place < first) | (place >= last), char)
+            F.when((place < kept["first"]) | (place >= kept["last"]), char)
             .when(char.between("0", "9"), _digit(digest, counted(place), 10).cast("string"))
             .when(char.between("a", "z"), F.char(97 + _digit(digest, counted(place), 26)))
             .when(char.between("A", "Z"), F.char(65 + _digit(digest, counted(place), 26)))
@@ -80,13 +82,19 @@ def _same_format(value: str, digest: str) -> Column:
         return F.coalesce(new, char)
 
     def counted(place: Column) -> Column:
-        return F.length(F.regexp_replace(F.substring(F.col(value), F.lit(1), place), SPACING, ""))
+        # Only numbers are written with different spacing; they are short, e-mail addresses need not be.
+        digits = F.length(F.regexp_replace(F.substring(F.col(value), F.lit(1), place), SPACING, ""))
+        return F.when(F.col("type").isin("number", "phone"), digits).otherwise(place)
 
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: (_digit(digest, 3 * k, 254) + 1).cast("string"))
     return F.when(F.col("type") == "address", F.array_join(octets, ".")).otherwise(
         F.concat(
             F.when(F.col("type") == "email", _grown(digest, lambda n: F.char(97 + n % 26))).otherwise(""),
-            F.array_join(F.transform(F.split(value, ""), changed), ""),
+            # An array of one element, so that its bounds are worked out once and not for every character.
+            F.transform(
+                F.array(F.struct(first.alias("first"), last.alias("last"))),
+                lambda kept: F.array_join(F.transform(F.split(value, ""), lambda char, place: changed(char, place, kept)), ""),
+            )[0],
             F.when(F.col("type").isin("number", "phone"), _grown(digest, lambda n: (n % 10).cast("string"))).otherwise(""),
         )
     )
@@ -110,9 +118,10 @@ def replace_personal_data(docs: DataFrame, key: str, *, id_col: str = "doc_id",
     get different ones, and no surrogate equals a value that occurs. E-mail addresses count as
     equal without regard to case, and a number keeps its new digits however it is spaced. Names are replaced word by word, so "Mr Smith" and "John
     Smith" keep the same family name; titles stay. Who has no ``key`` cannot redo the mapping.
-    Persons are found by a title or a listed given name; others stay as they are.
-    Null texts stay null and texts without personal data stay as they are. Columns named
-    ``n_replaced`` are replaced.
+    Persons are found by a title or a listed given name; others stay as they are. Names in
+    Cyrillic letters get surrogates in Cyrillic letters, all others in Latin ones. Null texts
+    stay null, texts without personal data stay as they are, texts of any length are replaced
+    as a whole, and repeated rows get the same text. A column named ``n_replaced`` is replaced.
     """
     work = Workspace(docs.sparkSession, "surrogates")
     text = F.col(text_col).cast("string")
@@ -124,7 +133,7 @@ def replace_personal_data(docs: DataFrame, key: str, *, id_col: str = "doc_id",
     typed = places.select("value").distinct().withColumn("type", kind)
     title = rf"^(?:{TITLES})\.?$"
     words = F.filter(F.split("value", " "), lambda w: ~w.rlike(title))
-    female = value.rlike(rf"^(?:(?:{_either(OTHER_TITLES)})\.? )*(?:{_either(FEMALE_TITLES)}|{_either(FEMALE_NAMES)})\b")
+    female = value.rlike(rf"^(?:(?:{_either(OTHER_TITLES)})\.? ){{0,{MOST_TITLES}}}(?:{_either(FEMALE_TITLES)}|{_either(FEMALE_NAMES)})\b")
     people = F.transform(
         words,
         lambda w, k: F.struct(w.alias("part"), F.when(k == F.size(words) - 1, "family").when(female, "female").otherwise("male").alias("role")),
@@ -150,7 +159,7 @@ def replace_personal_data(docs: DataFrame, key: str, *, id_col: str = "doc_id",
         if waiting.isEmpty():
             break
 
-    titles = F.regexp_extract("value", rf"^(?:(?:{TITLES})\.? )*", 0)
+    titles = F.regexp_extract("value", rf"^(?:(?:{TITLES})\.? ){{0,{MOST_TITLES}}}", 0)
     joined = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "surrogate"))), lambda p: p["surrogate"]), " ")
     mapping = work.stage(
         parts.join(settled, ["type", "part", "role"]).groupBy("value", "type").agg(joined.alias("new"))
@@ -158,18 +167,21 @@ def replace_personal_data(docs: DataFrame, key: str, *, id_col: str = "doc_id",
     )
     replacements = work.stage(places.join(mapping, "value").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("new")))
 
-    between = F.split(text, ANY, -1)
-    values = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    between = F.split("text", ANY, -1)
+    values = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     renewed = F.concat(F.transform(values, lambda v: F.element_at("new", v)), F.array(F.lit("")))
     woven = F.array_join(F.zip_with(between, renewed, lambda a, b: F.concat(a, b)), "")
     others = [c for c in docs.columns if c not in (text_col, "n_replaced")]
+    quoted = lambda c: "`" + c.replace("`", "``") + "`"
+    # The given columns travel in one struct, so that none clashes with the new ones. Always a
+    # sort-merge join, so that the plan is the same for every size of the corpus.
     return (
-        docs.withColumn("_row", row)
-        .join(replacements.withColumnRenamed("row", "_row").withColumnRenamed("new", "_new"), "_row", "left")
-        .withColumnRenamed("_new", "new")
+        docs.select(row.alias("row"), text.alias("text"), F.struct(*[F.col(quoted(c)) for c in others]).alias("others"))
+        .join(replacements.hint("merge"), "row", "left")
         .select(
-            *others,
-            F.when(F.col("new").isNull(), text).otherwise(woven).alias(text_col),
-            F.when(F.col("new").isNull(), 0).otherwise(F.size(values)).cast("long").alias("n_replaced"),
+            "others",
+            F.when(F.col("new").isNull(), F.col("text")).otherwise(woven).alias("made"),
+            F.when(F.col("new").isNull(), 0).otherwise(F.size(values)).cast("long").alias("changed"),
         )
+        .select(*[F.col("others").getField(c).alias(c) for c in others], F.col("made").alias(text_col), F.col("changed").alias("n_replaced"))
     )
