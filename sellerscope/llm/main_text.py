@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from heapq import heappop, heappush
 from html import unescape
 
@@ -10,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
+#: Comments, declarations, and tags with their attributes; a quote opens a value only straight after "=".
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)""", re.DOTALL)
 LABELS = re.compile(r"""(?:\A|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript template iframe xmp noembed noframes".split())
@@ -32,13 +34,23 @@ SURROUNDINGS = frozenset(
 )
 #: Those of them that name readers' comments.
 COMMENTS = frozenset("comment comments disqus replies reply".split())
+#: Other parts of such names, which say where or how the surrounding part stands.
+PLAIN = frozenset(
+    "a and area article bar block body bottom box btn button buttons card col column container content count entry float footer form group has "
+    "head header icon inner is item items js layout left link links list main mobile module no of on outer page panel post posts row right "
+    "section sign signup site slot small sticky sub the thread title top unit up views with wrap wrapper zone".split()
+)
+#: Share of link text from which an element with a doubtful name is one that surrounds.
+LINKED = 0.3
 #: Letters from which an element without an article tag can be the article's wrapper, and how often it must outweigh the rest.
 WRAPPED, OUTWEIGHS = 200, 10
 SCORED = frozenset("p pre td blockquote li".split())
+#: Elements of running text, which belong to an article that they stand beside.
+RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure section".split())
 
 
 class Node:
-    __slots__ = ("name", "parent", "parts", "dropped", "links", "length", "score", "around", "text", "open_text", "article_text", "holds")
+    __slots__ = ("name", "parent", "parts", "dropped", "links", "length", "score", "around", "text", "open_text", "article_text", "holds", "doubtful", "linked", "outer")
 
     def __init__(self, name: str, parent: Node | None, dropped: bool = False):
         self.name, self.parent, self.dropped = name, parent, dropped
@@ -47,7 +59,11 @@ class Node:
         self.score = 0.0
         #: Labels for which the element is left out unless it wraps the article.
         self.around: frozenset[str] = frozenset()
-        self.text = self.open_text = self.article_text = 0
+        #: Whether only a part of the name speaks for that.
+        self.doubtful = False
+        self.text = self.open_text = self.article_text = self.linked = 0
+        #: The nearest element, itself included, that an opening tag can close or that stops it.
+        self.outer: Node = self if name in BLOCKS or name in CLOSES or not parent else parent.outer
         self.holds = {name} & {"article", "main", "h1"}
 
 
@@ -55,6 +71,17 @@ def parse(html: str) -> Node:
     """A tolerant tree of elements and decoded texts."""
     root = here = Node("html", None)
     at, end = 0, len(html)
+    # How many elements of a name are open, so that a closing tag without one costs nothing.
+    opened = Counter(["html"])
+
+    def close(last: Node) -> Node:
+        node = here
+        while node is not last:
+            opened[node.name] -= 1
+            node = node.parent
+        opened[last.name] -= 1
+        return last.parent
+
     while at < end:
         tag = TAG.search(html, at)
         text = html[at : tag.start() if tag else end]
@@ -67,38 +94,61 @@ def parse(html: str) -> Node:
             continue
         name = tag[2].lower()
         if tag[1]:
-            node = here
-            while node and node.name != name:
-                node = node.parent
-            if node and node.parent:
-                here = node.parent
+            if opened[name]:
+                node = here
+                while node.name != name:
+                    node = node.parent
+                here = close(node) if node.parent else here
             continue
         if name in BLOCKS or name in CLOSES:
-            node = here
-            while node.parent and (node.name in CLOSES or node.name not in BLOCKS):
-                if name in CLOSES.get(node.name, ()):
-                    here = node.parent
+            node = here.outer
+            while node.parent and node.name in CLOSES:
+                if name in CLOSES[node.name]:
+                    here = close(node)
                     break
-                node = node.parent
-        node = Node(name, here, name in DROPPED)
+                node = node.parent.outer
+        node = Node(name, here, name in DROPPED or (name == "header" and here.name in ("html", "body")))
         if not node.dropped:
-            node.around = surroundings(name, tag[3])
+            node.around, node.doubtful = surroundings(name, tag[3])
             node.dropped = bool(node.around)
         here.parts.append(node)
         if name in RAW:
-            close = re.compile(rf"</{re.escape(name)}[^>]*>", re.IGNORECASE).search(html, at)
-            at = close.end() if close else end
+            ended = re.compile(rf"</{re.escape(name)}[^>]*>", re.IGNORECASE).search(html, at)
+            at = ended.end() if ended else end
         elif name not in EMPTY:
             here = node
+            opened[name] += 1
     return root
 
 
-def surroundings(name: str, attributes: str) -> frozenset[str]:
-    """What an element's name, class, id and role say of it that stands around an article."""
+def surroundings(name: str, attributes: str) -> tuple[frozenset[str], bool]:
+    """What an element's name, class, id and role say of it that stands around an article.
+
+    The second value tells whether that is doubtful: each such label also has words of its own,
+    as in "market-share".
+    """
     if name in ("html", "body", "article", "main"):
-        return frozenset()
-    labels = (re.split(r"[^a-z]+", "".join(m.groups("")).lower()) for m in LABELS.finditer(attributes or ""))
-    return SURROUNDINGS.intersection(w for words in labels for w in words) | ({"form"} if name == "form" else frozenset())
+        return frozenset(), False
+    if name == "form":
+        return frozenset({"form"}), False
+    labels = [re.split(r"[^a-z]+", label) for m in LABELS.finditer(attributes or "") for label in "".join(m.groups("")).lower().split()]
+    named = [words for words in labels if not SURROUNDINGS.isdisjoint(words)]
+    doubtful = all(any(w and w not in SURROUNDINGS and w not in PLAIN for w in words) for words in named)
+    return SURROUNDINGS.intersection(w for words in named for w in words), bool(named) and doubtful
+
+
+def clear_doubtful(root: Node) -> None:
+    """Take back elements whose names are doubtful and that are no lists of links."""
+    every = [root]
+    for node in every:
+        every += [p for p in node.parts if isinstance(p, Node) and (p.around or not p.dropped)]
+    letters = {}
+    for node in reversed(every):
+        inside = [p for p in node.parts if isinstance(p, Node)]
+        letters[node] = sum(len(p.strip()) for p in node.parts if isinstance(p, str)) + sum(letters.get(p, 0) for p in inside)
+        node.linked = letters[node] if node.name == "a" else sum(p.linked for p in inside)
+        if node.doubtful and node.linked <= LINKED * letters[node]:
+            node.around, node.dropped = frozenset(), False
 
 
 def open_wrappers(root: Node) -> None:
@@ -154,6 +204,7 @@ def nodes(root: Node) -> list[Node]:
 
 def best_container(root: Node) -> list[Node]:
     """The container with the highest score and those of its siblings that score near it."""
+    clear_doubtful(root)
     open_wrappers(root)
     every = nodes(root)
     for node in reversed(every):
@@ -181,7 +232,23 @@ def best_container(root: Node) -> list[Node]:
     if not best.parent:
         return [best]
     beside = [p for p in best.parent.parts if isinstance(p, Node) and not p.dropped and p.name != "header"]
-    return [p for p in beside if p is best or rated(p) >= max(3, 0.2 * rated(best)) or (p.name in ("p", "h1", "h2", "h3") and p.links < 0.25 * p.length)]
+    return [p for p in beside if p is best or rated(p) >= max(3, 0.2 * rated(best)) or (p.name in RUNNING and p.links < 0.25 * p.length)]
+
+
+def _within(node: Node) -> list[Node | str]:
+    """The element's parts that belong to the text, last one first.
+
+    Readers' replies end an article; a part of that name with more of the article behind it is
+    none of them.
+    """
+    parts, behind = [], False
+    for part in reversed(node.parts):
+        if isinstance(part, Node) and part.around and part.around <= COMMENTS and behind and part.linked == 0:
+            part.dropped = False
+        if isinstance(part, str) or not part.dropped:
+            parts.append(part)
+            behind = behind or (part.length > 0 if isinstance(part, Node) else bool(part.strip()))
+    return parts
 
 
 def main_text(html: str) -> str:
@@ -197,10 +264,10 @@ def main_text(html: str) -> str:
                 blocks[-1].append(part)
             elif part.name in ("br", "td", "th"):
                 blocks[-1].append(" ")
-                waiting += reversed(part.parts)
+                waiting += _within(part)
             elif not part.dropped:
                 edge = [None] if part.name in BLOCKS else []
-                waiting += [*edge, *reversed(part.parts), *edge]
+                waiting += [*edge, *_within(part), *edge]
     return "\n\n".join(text for block in blocks if (text := " ".join("".join(block).split())))
 
 
@@ -208,8 +275,10 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
     """The given pages with ``html_col`` replaced by ``text``, the main text of the whole page.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-    comments are left out, but not a form or labelled element that wraps the article. Null and empty pages, and pages without main text, give an empty
-    text. All rows and other columns stay; a column named ``text`` is replaced.
+    comments are left out, but not a form or labelled element that wraps the article. Null and
+    empty pages, and pages without main text, give an empty text. Pages of any length are read
+    as a whole, each repeated row by itself. All rows and other columns stay; a column named
+    ``text`` is replaced.
     """
     kept = pages.drop("text") if html_col != "text" else pages
     others = [c for c in kept.columns if c != html_col]
