@@ -12,12 +12,10 @@ from sellerscope.llm.workspace import Workspace
 
 SIZE = 32
 #: Frequent words, whose vectors every task holds; those of all other words are joined by word.
-COMMON = 1 << 18
+COMMON = 1 << 19
 #: Rows from which the frequent words are chosen. The choice changes the work, not the result.
 COUNTED_ROWS = 10_000
 SEGMENT = 1 << 12
-#: Length of a word's vector, in whole numbers so that sums are the same in any order.
-LENGTH = 127
 #: Everything but ASCII punctuation separates runs of punctuation marks.
 NOT_MARKS = bytes(b for b in range(256) if b <= 0x20 or b >= 0x7F or chr(b).isalnum())
 HIDDEN = 24
@@ -61,8 +59,19 @@ def _matrix(column: pa.Array, kind: type, width: int) -> np.ndarray:
 
 
 def directions(sums: np.ndarray) -> np.ndarray:
-    """The vectors at the length ``LENGTH``, rounded."""
-    return np.rint(sums * (LENGTH / np.maximum(1, np.linalg.norm(sums, axis=1)))[:, None]).astype(np.int8)
+    """Ones and minus ones where a vector is large for its length, zeros elsewhere."""
+    squares = sums.astype(np.float64) ** 2
+    return np.sign(sums).astype(np.int8) * (4 * SIZE * squares > squares.sum(axis=1)[:, None])
+
+
+def packed(vectors: np.ndarray) -> np.ndarray:
+    """Each vector of ones, minus ones and zeros as one whole number."""
+    return np.packbits(np.concatenate([vectors > 0, vectors < 0], axis=1), axis=1).view(np.int64).ravel()
+
+
+def unpacked(numbers: np.ndarray) -> np.ndarray:
+    bits = np.unpackbits(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, SIZE // 4), axis=1).view(np.int8)
+    return bits[:, :SIZE] - bits[:, SIZE:]
 
 
 def _beside(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -150,8 +159,8 @@ def _other_contexts(batches):
             codes = rows[side].combine_chunks()
             around += index_vectors(codes.fill_null(0).to_numpy(zero_copy_only=False)) * codes.is_valid().to_numpy(zero_copy_only=False)[:, None]
         runs = _runs(rows["word"].to_numpy())
-        vectors = np.repeat(directions(_sums(around, runs, np.int64)), np.diff(runs), axis=0)
-        return pa.RecordBatch.from_arrays([rows["row"].combine_chunks(), _binary(vectors)], ["row", "vector"])
+        vectors = np.repeat(packed(directions(_sums(around, runs, np.int64))), np.diff(runs))
+        return pa.RecordBatch.from_arrays([rows["row"].combine_chunks(), pa.array(vectors)], ["row", "vector"])
 
     waiting = None
     for batch in batches:
@@ -172,8 +181,9 @@ def text_vectors(docs: DataFrame, work: Workspace, *, most_common: int = COMMON)
     in all texts. ``docs`` has ``id`` and ``text``; returns ``id`` and ``vector`` for each row.
     """
     spark = docs.sparkSession
-    common = spark.sparkContext.broadcast(common_words(docs, most_common))
-    contexts = spark.sparkContext.broadcast(common_contexts(docs, common))
+    with work.tidy():
+        common = spark.sparkContext.broadcast(common_words(docs, most_common))
+        contexts = spark.sparkContext.broadcast(common_contexts(docs, common))
 
     def measure(batches):
         words, marks = WordHasher(WHITE_SPACE), WordHasher(NOT_MARKS)
@@ -197,7 +207,7 @@ def text_vectors(docs: DataFrame, work: Workspace, *, most_common: int = COMMON)
                 vectors = contexts.value[places]
                 vectors[places < 0] = 0
                 others = np.flatnonzero(places < 0)
-                codes = (hashes & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                codes = hashes.astype(np.uint32).view(np.int32)
                 rare = pa.StructArray.from_arrays([
                     pa.array(hashes[others].view(np.int64)),
                     pa.array(codes[others - 1], mask=~meet[others]),
@@ -206,26 +216,30 @@ def text_vectors(docs: DataFrame, work: Workspace, *, most_common: int = COMMON)
                 rows = slice(at, at + len(counts))
                 at = rows.stop
                 yield pa.RecordBatch.from_arrays([
-                    *(batch.column(c)[rows] for c in ("row", "id")), pa.array(counts.astype(np.int64)), _binary(_sums(vectors, bounds, np.int64)), _binary(form),
+                    *(batch.column(c)[rows] for c in ("row", "id")), pa.array(counts.astype(np.int64)), _binary(_sums(vectors, bounds, np.int32)), _binary(form),
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(others, bounds).astype(np.int32)), rare),
                 ], ["row", "id", "n", "sums", "form", "others"])
 
     def complete(batches):
         for batch in batches:
-            sums, others = _matrix(batch.column("sums"), np.int64, SIZE), [b"".join(v or ()) for v in batch.column("others").to_pylist()]
-            bounds = np.cumsum([0, *(len(v) // SIZE for v in others)])
-            sums = sums + _sums(np.frombuffer(b"".join(others), np.int8).reshape(-1, SIZE), bounds, np.int64)
-            means = sums / (LENGTH * np.maximum(1, batch.column("n").to_numpy()))[:, None]
+            others = batch.column("others").fill_null([])
+            bounds = np.cumsum([0, *others.value_lengths().to_pylist()])
+            sums = _matrix(batch.column("sums"), np.int32, SIZE) + _sums(unpacked(others.flatten().to_numpy()), bounds, np.int64)
+            means = sums / np.maximum(1, batch.column("n").to_numpy())[:, None]
             vectors = np.column_stack([means.astype(np.float32), _matrix(batch.column("form"), np.float32, SIZE + 5)])
             yield pa.RecordBatch.from_arrays([batch.column("id"), _binary(vectors)], ["id", "vector"])
 
     kind = docs.schema["id"].dataType.simpleString()
     measured = work.stage(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        measure, f"row long, id {kind}, n long, sums binary, form binary, others array<struct<word: long, before: long, after: long>>"
+        measure, f"row long, id {kind}, n long, sums binary, form binary, others array<struct<word: long, before: int, after: int>>"
     ))
-    placed = measured.select("row", F.inline("others")).repartition("word").sortWithinPartitions("word").mapInArrow(_other_contexts, "row long, vector binary")
-    joined = measured.drop("others").join(placed.groupBy("row").agg(F.collect_list("vector").alias("others")), "row", "left").drop("row")
-    return work.stage(joined.mapInArrow(complete, f"id {kind}, vector binary"))
+    placed = measured.select("row", F.inline("others")).repartition("word").sortWithinPartitions("word").mapInArrow(_other_contexts, "row long, vector long")
+    others = work.stage(placed.groupBy("row").agg(F.collect_list("vector").alias("others")))
+    # Always a sort-merge join, so that the plan is the same for every size of the corpus.
+    joined = measured.drop("others").join(others.hint("merge"), "row", "left").drop("row")
+    vectors = work.stage(joined.mapInArrow(complete, f"id {kind}, vector binary"))
+    work.discard(measured, others)
+    return vectors
 
 
 class Network:
