@@ -117,10 +117,12 @@ def take_mixture(docs: DataFrame, mixture: DataFrame, *, id_col: str = "doc_id",
 
     Rows are matched by ``id_col``; give those without an id a key of their own before mixing.
     """
-    places = mixture.select(id_col, F.posexplode("shards").alias("_copy", "_shard")).distinct()
+    places = mixture.select(F.col(id_col).alias("id"), F.posexplode("shards").alias("copy", "shard")).distinct()
+    # The documents travel in one struct, so that none of their columns clashes with these.
     return (
-        docs.join(places, id_col)
-        .repartitionByRange("_shard")
-        .sortWithinPartitions("_shard", F.xxhash64(id_col, "_copy", F.lit(seed)))
-        .select(docs.columns)
+        docs.select(F.col(id_col).alias("id"), F.struct("*").alias("doc"))
+        .join(places, "id")
+        .repartitionByRange("shard")
+        .sortWithinPartitions("shard", F.xxhash64("id", "copy", F.lit(seed)))
+        .select("doc.*")
     )
