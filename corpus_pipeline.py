@@ -42,8 +42,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as their source's weight asks for, shuffled; those without an id are told apart by their content."""
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("source", "text")))
-    return take_mixture(keyed, mix_sources(keyed, id_col="_key"), id_col="_key").drop("_key")
+    key = "key" + "_" * max(map(len, docs.columns))
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("source", "text")))
+    return take_mixture(keyed, mix_sources(keyed, id_col=key), id_col=key).drop(key)
 
 
 def token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
