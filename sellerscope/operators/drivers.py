@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -39,29 +40,40 @@ def forest_training_set(scored: DataFrame, settings: Settings = DEFAULT) -> Data
 
 
 def feature_importance(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Impurity importance of each feature in a random forest for health_score."""
+    """Impurity importance of each feature in a random forest for health_score.
+
+    The forest is trained in groups of trees side by side. Its importance is the mean over
+    all trees, hence the groups' means weighted by their trees.
+    """
     f = settings.forest
     feats = list(f.features)
     data = forest_training_set(scored, settings)
     assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(data).select("features", "label")
-    # One partition per core: each pass merges one statistics array per partition.
-    vectors = cut(assembled.repartition(scored.sparkSession.sparkContext.defaultParallelism))
-    model = RandomForestRegressor(
-        numTrees=f.num_trees,
-        minInstancesPerNode=f.min_rows_per_leaf,
-        featureSubsetStrategy="all",
-        maxDepth=f.max_depth,
-        maxBins=f.max_bins,
-        seed=f.seed,
-        subsamplingRate=1.0,
-        bootstrap=True,
-        maxMemoryInMB=f.max_memory_mb,
-        cacheNodeIds=True,
-        checkpointInterval=10,
-        featuresCol="features",
-        labelCol="label",
-    ).fit(vectors)
-    imp = model.featureImportances.toArray().tolist()
+    groups = max(1, min(f.parallel_groups, f.num_trees))
+    # Each pass merges one statistics array per partition, and the groups share the cores.
+    vectors = cut(assembled.repartition(max(1, scored.sparkSession.sparkContext.defaultParallelism // groups)))
+    trees = [f.num_trees // groups + (k < f.num_trees % groups) for k in range(groups)]
+
+    def fit(group: int) -> np.ndarray:
+        model = RandomForestRegressor(
+            numTrees=trees[group],
+            minInstancesPerNode=f.min_rows_per_leaf,
+            featureSubsetStrategy="all",
+            maxDepth=f.max_depth,
+            maxBins=f.max_bins,
+            seed=f.seed + group,
+            subsamplingRate=1.0,
+            bootstrap=True,
+            maxMemoryInMB=f.max_memory_mb,
+            cacheNodeIds=True,
+            checkpointInterval=10,
+            featuresCol="features",
+            labelCol="label",
+        ).fit(vectors)
+        return model.featureImportances.toArray() * trees[group]
+
+    with ThreadPoolExecutor(max_workers=groups) as pool:
+        imp = sum(pool.map(fit, range(groups))).tolist()
     total = sum(imp)
     if total > 0:
         imp = [v / total for v in imp]
