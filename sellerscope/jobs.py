@@ -254,6 +254,12 @@ def product_review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return outreach.product_review_audit(lines, facts.order_seller_facts(tables), listings)
 
 
+def buyers_lost_to_delays(spark: SparkSession, data_dir: str, return_days: int = 180) -> DataFrame:
+    """Returning buyers that late first deliveries cost each seller."""
+    tables = load_tables(spark, data_dir)
+    return outreach.buyers_lost_to_delays(facts.order_seller_facts(tables), table_ops.parse_order_times(tables.order_headers), return_days)
+
+
 def intervention_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to offer every flagged seller, and where it trails healthy sellers of its category."""
     v = _sellers(spark, data_dir)

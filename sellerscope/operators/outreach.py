@@ -1,5 +1,5 @@
 """Lists that account managers act on: lapsed sellers, buyers to win back, product pairs, late
-hand-overs, products behind bad reviews, and briefs on flagged sellers."""
+hand-overs, products behind bad reviews, buyers lost to delays, and briefs on flagged sellers."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerscope.config import DEFAULT, HEALTH_METRICS, PLAYBOOKS, Settings
-from sellerscope.functions.columns import days_between, finite, money_total, parse_time
+from sellerscope.functions.columns import days_between, finite, money_total, parse_time, rounded
 from sellerscope.functions.stats import exact_quantiles
 
 LAPSED_COLUMNS = (
@@ -173,6 +173,39 @@ def product_review_audit(lines: DataFrame, facts: DataFrame, products: DataFrame
     )
 
 
+def buyers_lost_to_delays(facts: DataFrame, order_times: DataFrame, return_days: int = 180) -> DataFrame:
+    """How many returning buyers each seller lost because their first order came late.
+
+    A buyer returned if it bought from the seller again within ``return_days`` of the first
+    order's delivery; first orders for which that time is not over yet are left out. Late first
+    orders are judged by the on-time ones of the same seller and month, so months without
+    either kind do not count, and a seller's season or range of goods is no reason for blame.
+    """
+    bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    wait = F.make_dt_interval(F.lit(return_days))
+    rows = facts.select("order_id", "seller_id", "customer_unique_id", "order_month", "customer_seller_order_number", "is_delivered", "delay_days").join(
+        order_times.select("order_id", bought, delivered), "order_id"
+    )
+    newest = rows.agg(F.max(bought).alias("newest"))
+    first = F.col("customer_seller_order_number") == 1
+    pairs = rows.where("customer_unique_id is not null").groupBy("seller_id", "customer_unique_id").agg(
+        F.max(F.when(first, F.struct("order_month", delivered.alias("delivered"), "is_delivered", "delay_days"))).alias("first"),
+        F.collect_list(F.when(~first, bought)).alias("later"),
+    ).select("seller_id", "first.*", "later")
+    judged = pairs.where("is_delivered and delay_days is not null").crossJoin(F.broadcast(newest)).where(F.col("delivered") + wait <= F.col("newest"))
+    returned = F.exists("later", lambda at: (at > F.col("delivered")) & (at <= F.col("delivered") + wait))
+    late = F.col("delay_days") > 0
+    months = judged.withColumn("returned", returned).groupBy("seller_id", "order_month").agg(
+        F.count_if(late).alias("late_buyers"), F.count_if(late & F.col("returned")).alias("late_returned"),
+        F.count_if(~late).alias("on_time_buyers"), F.count_if(~late & F.col("returned")).alias("on_time_returned"),
+    ).where("late_buyers > 0 and on_time_buyers > 0")
+    counts = ("late_buyers", "late_returned", "on_time_buyers", "on_time_returned")
+    expected = F.sum(F.col("late_buyers") * F.col("on_time_returned") / F.col("on_time_buyers"))
+    return months.groupBy("seller_id").agg(*[F.sum(c).alias(c) for c in counts], expected.alias("expected_returned")).withColumn(
+        "lost_buyers", rounded(F.col("expected_returned") - F.col("late_returned"), 9)
+    )
+
+
 def intervention_briefs(snapshot: DataFrame, actions: DataFrame, monthly: DataFrame, zscores: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """What to tell the account manager of every flagged seller.
 

@@ -92,6 +92,27 @@ FROM sales JOIN rates USING (category)
 GROUP BY seller_id, product_id, category, category_bad_rate, product_photos_qty, product_description_length
 """
 
+BUYERS_LOST_TO_DELAYS_SQL = f"""
+WITH {FACT_CTES},
+times AS (SELECT order_id, {TIME_SQL.format(c='order_purchase_timestamp')} AS bought, {TIME_SQL.format(c='order_delivered_customer_date')} AS arrived FROM order_headers),
+timed AS (SELECT f.*, t.bought, t.arrived FROM facts f JOIN times t USING (order_id)),
+first_orders AS (
+  SELECT a.seller_id, a.order_month, a.delay_days > 0 AS late, EXISTS (
+           SELECT 1 FROM timed b WHERE b.seller_id = a.seller_id AND b.customer_unique_id = a.customer_unique_id AND b.order_id <> a.order_id
+           AND b.bought > a.arrived AND epoch(b.bought) - epoch(a.arrived) <= 180 * 86400) AS returned
+  FROM timed a WHERE customer_seller_order_number = 1 AND is_delivered AND delay_days IS NOT NULL
+    AND epoch((SELECT max(bought) FROM timed)) - epoch(arrived) >= 180 * 86400
+),
+months AS (
+  SELECT seller_id, order_month, count(*) FILTER (WHERE late) AS l, count(*) FILTER (WHERE late AND returned) AS lr,
+         count(*) FILTER (WHERE NOT late) AS o, count(*) FILTER (WHERE NOT late AND returned) AS r
+  FROM first_orders GROUP BY 1, 2 HAVING l > 0 AND o > 0
+)
+SELECT seller_id, sum(l)::BIGINT AS late_buyers, sum(lr)::BIGINT AS late_returned, sum(o)::BIGINT AS on_time_buyers, sum(r)::BIGINT AS on_time_returned,
+       sum(l * r / o::DOUBLE) AS expected_returned, round(sum(l * r / o::DOUBLE) - sum(lr), 9) AS lost_buyers
+FROM months GROUP BY 1
+"""
+
 _METRICS = ("delivered_rate", "on_time_rate", "avg_late_days", "avg_review_score", "good_review_rate", "repeat_order_rate", "gmv_momentum", "order_momentum")
 _OF = ("fulfillment", "fulfillment", "fulfillment", "satisfaction", "satisfaction", "retention", "growth", "growth")
 _LONG = " UNION ALL ".join(

@@ -14,6 +14,7 @@ CASES = [
     ("winback_buyers", O.WINBACK_BUYERS_SQL, ["seller_id", "customer_unique_id"]),
     ("bought_together", O.BOUGHT_TOGETHER_SQL, ["product_a", "product_b"]),
     ("product_review_audit", O.PRODUCT_REVIEW_AUDIT_SQL, ["seller_id", "product_id"]),
+    ("buyers_lost_to_delays", O.BUYERS_LOST_TO_DELAYS_SQL, ["seller_id"]),
     ("shipping_diagnostics", O.SHIPPING_DIAGNOSTICS_SQL, ["seller_id", "order_month"]),
 ]
 
