@@ -149,6 +149,12 @@ def state_health_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.state_health_by_month(_stages(spark, data_dir).scored)
 
 
+def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's open and overdue orders at the end of every day."""
+    tables = load_tables(spark, data_dir)
+    return trends.order_backlog_daily(facts.order_seller_facts(tables), table_ops.parse_order_times(tables.order_headers))
+
+
 def late_delivery_review_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review outcomes per purchase month and bucket of days delivered late."""
     return trends.late_delivery_review_effect(_stages(spark, data_dir).facts)

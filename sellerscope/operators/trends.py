@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerscope.functions.columns import money_total, month_text
+from sellerscope.functions.columns import money, money_total, month_text
 
 # Upper bounds (inclusive, in days) of the lateness buckets after "on time".
 LATE_BUCKET_EDGES = (3.0, 7.0, 14.0)
@@ -107,3 +107,49 @@ def late_delivery_review_effect(facts: DataFrame, edges=LATE_BUCKET_EDGES) -> Da
         F.avg("good_review").alias("good_review_rate"),
         F.avg("bad_review").alias("bad_review_rate"),
     )
+
+
+#: States in which an order without a delivery time is no longer waited for.
+CLOSED_STATES = ("canceled", "unavailable", "delivered")
+
+
+def order_backlog_daily(facts: DataFrame, order_times: DataFrame) -> DataFrame:
+    """Open orders of each seller at the end of every day, and how many wait for the carrier or are overdue.
+
+    Orders open and close on calendar days, up to the day of the latest purchase. Each order
+    adds a few changes, which are summed by seller and day and run up over a seller's days; so
+    an order costs the same however long it stays open, and a large seller has one row per day.
+    """
+    day = lambda c: F.to_date(c)
+    rows = facts.select("order_id", "seller_id", "order_status", money("gmv").alias("gmv")).join(
+        order_times.select(
+            "order_id", day("order_purchase_timestamp").alias("bought"), day("order_delivered_carrier_date").alias("handed"),
+            day("order_delivered_customer_date").alias("delivered"), day("order_estimated_delivery_date").alias("promised"),
+        ), "order_id",
+    )
+    after = rows.agg(F.date_add(F.max("bought"), 1).alias("after"))
+    waited_for = F.col("delivered").isNotNull() | ~F.coalesce(F.col("order_status").isin(*CLOSED_STATES), F.lit(False))
+    # Every interval ends before its second day.
+    spans = rows.where(waited_for).crossJoin(F.broadcast(after)).withColumn("closed", F.least(F.coalesce("delivered", "after"), F.col("after"))).where("bought < closed")
+    handed = F.least(F.coalesce("handed", "closed"), F.col("closed"))
+    due = F.when(F.col("promised") < F.col("closed"), F.greatest("promised", "bought"))
+    none = F.lit(0)
+    change = lambda at, opened=none, waiting=none, overdue=none, newly=none: F.struct(
+        at.alias("day"), opened.alias("open"), waiting.alias("waiting"), overdue.alias("overdue"), newly.alias("newly"), (overdue * F.col("gmv")).alias("gmv")
+    )
+    one = F.lit(1)
+    changes = spans.withColumn("due", due).select("seller_id", "after", F.inline(F.array(
+        change(F.col("bought"), one, one), change(F.col("closed"), -one), change(F.greatest(handed, "bought"), waiting=-one),
+        change(F.col("due"), overdue=one, newly=one), change(F.when(F.col("due").isNotNull(), F.col("closed")), overdue=-one),
+    ))).where("day is not null")
+    sums = changes.groupBy("seller_id", "day").agg(F.first("after").alias("after"), *[F.sum(c).alias(c) for c in ("open", "waiting", "overdue", "newly", "gmv")])
+    days = Window.partitionBy("seller_id").orderBy("day")
+    total = lambda c: F.sum(c).over(days)
+    states = sums.select(
+        "seller_id", "day", F.coalesce(F.lead("day").over(days), "after").alias("until"), "newly",
+        total("open").alias("open_orders"), total("waiting").alias("awaiting_carrier"), total("overdue").alias("overdue_orders"), total("gmv").cast("double").alias("overdue_gmv"),
+    ).where("open_orders > 0")
+    return states.withColumn("at", F.explode(F.sequence("day", F.date_sub("until", 1)))).select(
+        "seller_id", F.col("at").alias("day"), "open_orders", "awaiting_carrier", "overdue_orders",
+        F.when(F.col("at") == F.col("day"), F.col("newly")).otherwise(0).alias("newly_overdue"), "overdue_gmv",
+    )

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the cohort, category and lateness views."""
 
-from sellerscope.operators.facts_sql import FACT_CTES
+from sellerscope.operators.facts_sql import FACT_CTES, TIME_SQL
 from sellerscope.operators.scoring_sql import HEALTH_CTES, MONTHLY_CTES
 
 SELLER_COHORT_RETENTION_SQL = f"""
@@ -54,3 +54,19 @@ SELECT order_month_str, late_bucket_rank, late_bucket, count(*)::BIGINT AS order
        avg(good_review) AS good_review_rate, avg(bad_review) AS bad_review_rate
 FROM bucketed GROUP BY 1, 2, 3
 """
+
+ORDER_BACKLOG_DAILY_SQL = f"""
+WITH {FACT_CTES},
+times AS (
+  SELECT order_id, {TIME_SQL.format(c='order_purchase_timestamp')}::DATE AS bought, {TIME_SQL.format(c='order_delivered_carrier_date')}::DATE AS handed,
+         {TIME_SQL.format(c='order_delivered_customer_date')}::DATE AS delivered, {TIME_SQL.format(c='order_estimated_delivery_date')}::DATE AS promised
+  FROM order_headers
+),
+timed AS (SELECT f.seller_id, f.order_status, f.gmv, t.* FROM facts f JOIN times t USING (order_id)),
+days AS (SELECT unnest(generate_series((SELECT min(bought) FROM timed), (SELECT max(bought) FROM timed), INTERVAL 1 DAY))::DATE AS day)
+SELECT seller_id, day, count(*)::BIGINT AS open_orders, count(*) FILTER (WHERE handed IS NULL OR handed > day)::BIGINT AS awaiting_carrier,
+       count(*) FILTER (WHERE promised <= day)::BIGINT AS overdue_orders, count(*) FILTER (WHERE greatest(promised, bought) = day AND promised IS NOT NULL)::BIGINT AS newly_overdue,
+       coalesce(sum(CASE WHEN promised <= day THEN CAST(gmv AS DECIMAL(20,2)) END), 0)::DOUBLE AS overdue_gmv
+FROM timed JOIN days ON bought <= day AND (delivered > day OR (delivered IS NULL AND coalesce(order_status NOT IN ('canceled', 'unavailable', 'delivered'), true)))
+GROUP BY 1, 2
+"""

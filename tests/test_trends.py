@@ -72,3 +72,10 @@ def test_trend_matches_reference_sql(spark, request, scale, name, sql, key):
     folder = request.getfixturevalue(scale)
     result = getattr(jobs, name)(spark, folder)
     assert_same_rows(result, duck_for(folder).sql(sql), key, rel=1e-9, abs_tol=1e-7)
+
+
+@pytest.mark.parametrize("scale", ["sf_mid", "sf_odd"])
+def test_backlog_matches_reference_sql(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    found = jobs.order_backlog_daily(spark, folder)
+    assert_same_rows(found, duck_for(folder).sql(T.ORDER_BACKLOG_DAILY_SQL), ["seller_id", "day"])
