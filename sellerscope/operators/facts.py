@@ -192,18 +192,13 @@ def order_seller_facts(tables: RawTables, settings: Settings = DEFAULT) -> DataF
     return fact_rows(tables, settings).select(*FACT_COLUMNS)
 
 
-def fact_rows(tables: RawTables, settings: Settings = DEFAULT, places: bool = True) -> DataFrame:
-    """Order-seller facts plus the buyer's first-in-month flag used by the monthly rollup.
-
-    Repeat orders are numbered before the sellers' places are joined, so the window deals
-    rows out by seller and buyer and a large seller is spread over many tasks. Without
-    ``places`` the sellers' city and state are left out.
-    """
+def unnumbered_facts(tables: RawTables, settings: Settings = DEFAULT) -> DataFrame:
+    """What one order alone tells about each of its sellers; the buyer's order number is still missing."""
     t = settings.thresholds
     rollup = order_seller_rollup(tables)
     orders = valid_orders(tables.order_headers, settings)
     reviews = order_review_rollup(tables.order_reviews)
-    facts = (
+    return (
         _pairs_with_buyer(tables, rollup.join(reviews, "order_id", "left"), orders)
         .withColumn("review_score", clip("review_score", *t.review_clip))
         .withColumn(
@@ -215,8 +210,21 @@ def fact_rows(tables: RawTables, settings: Settings = DEFAULT, places: bool = Tr
             F.when(F.col("review_score").isNotNull(), (F.col("review_score") <= t.bad_review_max).cast("double")),
         )
     )
-    numbered = with_repeat_sequence(facts)
+
+
+def fact_rows(tables: RawTables, settings: Settings = DEFAULT, places: bool = True) -> DataFrame:
+    """Order-seller facts plus the buyer's first-in-month flag used by the monthly rollup.
+
+    Repeat orders are numbered before the sellers' places are joined, so the window deals
+    rows out by seller and buyer and a large seller is spread over many tasks. Without
+    ``places`` the sellers' city and state are left out.
+    """
+    numbered = with_repeat_sequence(unnumbered_facts(tables, settings))
     if not places:
         return numbered.select(*(c for c in FACT_COLUMNS if c not in ("seller_city", "seller_state")), "first_in_month")
-    merchants = tables.merchants.select("seller_id", "seller_city", "seller_state")
-    return numbered.join(merchants, "seller_id", "left").select(*FACT_COLUMNS, "first_in_month")
+    return with_places(numbered, tables.merchants).select(*FACT_COLUMNS, "first_in_month")
+
+
+def with_places(facts: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Add each seller's city and state."""
+    return facts.join(merchants.select("seller_id", "seller_city", "seller_state"), "seller_id", "left")

@@ -7,26 +7,31 @@ on the same checkpoint resumes after the last committed micro-batch.
 
 * Line ingest uses Spark's streaming de-duplication into a Parquet file sink,
   both exactly-once through the checkpoint and the sink's commit log.
-* The KPI and fact jobs unite their input streams into one tagged stream and
-  process each micro-batch with ``foreachBatch``: new rows are appended to
-  per-table logs, the keys they touch are recomputed from the logs with the
-  batch operators, and the recomputed rows go to a change log. All writes of a
-  batch land in its own ``batch_id`` partition, so a replayed batch is
+* The KPI and fact jobs gather the rows of each order in Spark's state store. A
+  micro-batch gets the orders that it touches, each with all rows that have
+  arrived so far, and hands them to the batch operators. Its cost follows the
+  rows that arrive, not those that are stored. Results go to change logs, where a
+  batch writes only its own ``batch_id`` partitions, so a replayed batch is
   idempotent, and the current result is the latest row per key.
+
+Rows may arrive late without limit, so no state expires. It is kept in RocksDB, on
+the executors' disks and in the checkpoint, not in their memory.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerscope.config import DEFAULT, Settings
 from sellerscope.functions.columns import money_total, parse_time
 from sellerscope.operators import facts as facts_ops
+from sellerscope.session import cut
 from sellerscope.sources.tables import OPTIONAL, SCHEMAS, RawTables
-from sellerscope.streaming.changelog import latest_per_key, read_before, write_batch
+from sellerscope.streaming.changelog import BATCH, latest_per_key, read_before, write_batch
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def ddl(table: str, optional: bool = True) -> str:
@@ -34,11 +39,7 @@ def ddl(table: str, optional: bool = True) -> str:
     return ", ".join(f"{c} {t}" for c, t in cols)
 
 
-KEYS = {
-    "order_headers": ["order_id"],
-    "order_items": ["order_id", "order_item_id"],
-    "order_reviews": ["order_id", "review_id"],
-}
+LINE_KEY = ["order_id", "order_item_id"]
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -48,8 +49,13 @@ def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | N
     return reader.parquet(folder)
 
 
-def _run(query_builder, checkpoint: str, name: str):
-    q = query_builder.option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start()
+def _run(spark: SparkSession, query_builder, checkpoint: str, name: str):
+    usual = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, usual)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
@@ -61,156 +67,104 @@ def _run(query_builder, checkpoint: str, name: str):
 def ingest_order_lines(spark: SparkSession, source: str, sink: str, checkpoint: str,
                        max_files: int | None = None) -> DataFrame:
     """Append each distinct (order_id, order_item_id) line once to the sink; return the sink."""
-    lines = read_stream(spark, source, "order_items", max_files).dropDuplicates(KEYS["order_items"])
-    _run(lines.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, "line_ingest")
+    lines = read_stream(spark, source, "order_items", max_files).dropDuplicates(LINE_KEY)
+    _run(spark, lines.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, "line_ingest")
     return spark.read.parquet(sink)
 
 
-# ---------------------------------------------------------------- tagged multi-table stream
-
-def tagged_stream(spark: SparkSession, sources: dict[str, str], max_files: int | None = None) -> DataFrame:
-    """One stream of (table, payload JSON) rows from several table folders."""
-    parts = [
-        read_stream(spark, folder, table, max_files).select(
-            F.lit(table).alias("table"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("payload")
-        )
-        for table, folder in sources.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def rows_of(batch: DataFrame, table: str) -> DataFrame:
-    return batch.where(F.col("table") == table).select(F.from_json("payload", ddl(table)).alias("r")).select("r.*")
-
-
-@dataclass
-class LogSet:
-    """Per-table logs of every distinct raw row seen, one partition per micro-batch."""
+# ---------------------------------------------------------------- rows gathered by order
 
-    root: str
+def touched_orders(spark: SparkSession, sources: dict[str, str], max_files: int | None = None) -> DataFrame:
+    """A stream of orders to which rows were added, in update mode.
 
-    def folder(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/log_{table}"
-
-    def append_new(self, spark: SparkSession, table: str, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Write rows not seen before; return (all rows up to this batch, the new rows)."""
-        before = read_before(spark, self.folder(table), ddl(table), batch_id).drop("batch_id")
-        fresh = rows.dropDuplicates().join(before.select(*KEYS[table]), KEYS[table], "left_anti")
-        write_batch(fresh, self.folder(table), batch_id)
-        fresh = read_before(spark, self.folder(table), ddl(table), batch_id + 1).where(
-            F.col("batch_id") == batch_id
-        ).drop("batch_id")
-        return before.unionByName(fresh), fresh
+    Each order comes with one array per table, holding all its distinct rows so far. Rows
+    without an order_id belong to no order and are left out.
+    """
+    arrivals = None
+    for table, folder in sources.items():
+        rows = read_stream(spark, folder, table, max_files).where("order_id is not null")
+        rows = rows.select("order_id", F.struct("*").alias(table))
+        arrivals = rows if arrivals is None else arrivals.unionByName(rows, allowMissingColumns=True)
+    return arrivals.groupBy("order_id").agg(*(F.collect_set(table).alias(table) for table in sources))
 
 
 # ---------------------------------------------------------------- running seller-month KPIs
 
+ORDER_SUMS = "order_id string, seller_id string, order_month date, gmv double, item_count bigint"
 KPI_SCHEMA = "seller_id string, order_month date, gmv double, order_count bigint, item_count bigint"
 
 
-def seller_month_kpis_batch(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Value, distinct orders and lines per seller-month of known orders with a valid time."""
-    valid = orders.select(
-        "order_id", F.trunc(parse_time("order_purchase_timestamp"), "month").alias("order_month")
-    ).where(F.col("order_month").isNotNull())
+def order_sums(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Value and lines of each order and seller, for orders with a valid purchase time."""
+    months = orders.select("order_id", F.trunc(parse_time("order_purchase_timestamp"), "month").alias("order_month"))
     return (
-        lines.where(F.col("seller_id").isNotNull())
-        .join(valid, "order_id")
-        .groupBy("seller_id", "order_month")
-        .agg(
-            money_total("price").alias("gmv"),
-            F.countDistinct("order_id").cast("bigint").alias("order_count"),
-            F.count(F.lit(1)).cast("bigint").alias("item_count"),
-        )
+        lines.where("seller_id is not null")
+        .join(months.where("order_month is not null"), "order_id")
+        .groupBy("order_id", "seller_id", "order_month")
+        .agg(money_total("price").alias("gmv"), F.count(F.lit(1)).alias("item_count"))
     )
 
 
 def run_seller_month_kpis(spark: SparkSession, orders_source: str, lines_source: str, state: str,
                           checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Process all arrived files; return the current per seller-month KPI table."""
-    logs = LogSet(state)
-    kpi_log = f"{state.rstrip('/')}/kpis"
+    """Process all arrived files; return the current per seller-month KPI table.
+
+    Sums of single orders are stored by month. To renew the seller-months it touches, a
+    batch reads the sums of those months only.
+    """
+    sums_log, kpi_log = (f"{state.rstrip('/')}/{name}" for name in ("order_sums", "kpis"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        all_orders, new_orders = logs.append_new(s, "order_headers", rows_of(batch, "order_headers"), batch_id)
-        all_lines, new_lines = logs.append_new(s, "order_items", rows_of(batch, "order_items"), batch_id)
-        months = all_orders.select(
-            "order_id", F.trunc(parse_time("order_purchase_timestamp"), "month").alias("order_month")
-        ).where(F.col("order_month").isNotNull())
-        touched = (
-            new_lines.select("order_id", "seller_id").join(months, "order_id")
-            .unionByName(all_lines.select("order_id", "seller_id").join(new_orders.select("order_id"), "order_id")
-                         .join(months, "order_id"))
-            .where(F.col("seller_id").isNotNull())
-            .select("seller_id", "order_month").distinct()
+        orders = cut(batch)
+        sums = order_sums(orders.select(F.inline("order_headers")), orders.select(F.inline("order_items")))
+        write_batch(sums, sums_log, batch_id, within=["order_month"])
+        known = read_before(batch.sparkSession, sums_log, ORDER_SUMS, batch_id + 1)
+        touched = known.where(F.col(BATCH) == batch_id).select("seller_id", "order_month").distinct()
+        # One row per calendar month with orders.
+        months = [r[0] for r in touched.select("order_month").distinct().collect()]
+        renewed = known.where(F.col("order_month").isin(months)).join(touched, ["seller_id", "order_month"], "left_semi")
+        kpis = latest_per_key(renewed, ["order_id", "seller_id", "order_month"]).groupBy("seller_id", "order_month").agg(
+            money_total("gmv").alias("gmv"), F.count(F.lit(1)).alias("order_count"), F.sum("item_count").alias("item_count")
         )
-        scoped_lines = all_lines.join(touched.select("seller_id").distinct(), "seller_id", "left_semi")
-        fresh = seller_month_kpis_batch(scoped_lines, all_orders).join(touched, ["seller_id", "order_month"], "left_semi")
-        write_batch(fresh, kpi_log, batch_id)
+        write_batch(kpis, kpi_log, batch_id)
 
-    stream = tagged_stream(spark, {"order_headers": orders_source, "order_items": lines_source}, max_files)
-    _run(stream.writeStream.foreachBatch(per_batch), checkpoint, "seller_month_kpis")
+    stream = touched_orders(spark, {"order_headers": orders_source, "order_items": lines_source}, max_files)
+    _run(spark, stream.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, "seller_month_kpis")
     return latest_per_key(read_before(spark, kpi_log, KPI_SCHEMA), ["seller_id", "order_month"])
 
 
 # ---------------------------------------------------------------- live order-seller facts
 
-FACT_DDL = (
-    "order_id string, seller_id string, order_month date, order_status string, gmv double, freight_value double, "
-    "item_count bigint, product_count bigint, primary_category string, is_delivered boolean, delivery_days double, "
-    "delay_days double, delay_days_clipped double, late_days double, on_time_delivery double, review_score double, "
-    "review_count bigint, good_review double, bad_review double, customer_unique_id string, customer_state string, "
-    "seller_city string, seller_state string, customer_seller_order_number bigint, is_repeat_order boolean"
+ORDER_FACTS = (
+    "order_id string, seller_id string, order_purchase_timestamp timestamp_ntz, order_month date, order_status string, "
+    "gmv double, freight_value double, item_count bigint, product_count bigint, primary_category string, "
+    "is_delivered boolean, delivery_days double, delay_days double, delay_days_clipped double, late_days double, "
+    "on_time_delivery double, review_score double, review_count bigint, good_review double, bad_review double, "
+    "customer_unique_id string, customer_state string"
 )
 
 
-def refreshed_facts(lookups: RawTables, headers: DataFrame, lines: DataFrame, reviews: DataFrame,
-                    touched_orders: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Fact rows of the touched orders and of every order of their (seller, buyer) pairs.
+def current_facts(spark: SparkSession, state: str, merchants: DataFrame) -> DataFrame:
+    """The fact table as of the last finished batch.
 
-    A late order can renumber its buyer's later orders with the same seller, so
-    those orders are recomputed too; everything else is left as it was.
+    A buyer's orders are numbered here: a late order moves the numbers of later ones, which
+    would otherwise have to be looked up and written again.
     """
-    buyers = lookups.buyers.select("customer_id", "customer_unique_id")
-    pair_rows = lines.select("order_id", "seller_id").join(headers.select("order_id", "customer_id"), "order_id").join(
-        buyers, "customer_id"
-    )
-    pairs = pair_rows.join(touched_orders, "order_id", "left_semi").select("seller_id", "customer_unique_id").distinct()
-    pair_orders = pair_rows.join(pairs, ["seller_id", "customer_unique_id"], "left_semi").select("order_id")
-    scope = touched_orders.select("order_id").unionByName(pair_orders).distinct()
-    scoped = lookups.replace(
-        order_headers=headers.join(scope, "order_id", "left_semi"),
-        order_items=lines.join(scope, "order_id", "left_semi"),
-        order_reviews=reviews.join(scope, "order_id", "left_semi"),
-    )
-    facts = facts_ops.order_seller_facts(scoped, settings)
-    # An order in scope can hold lines of another seller whose buyer's history is not in
-    # scope; that seller's row keeps its number.
-    own = facts.join(touched_orders, "order_id", "left_semi")
-    renumbered = facts.join(touched_orders, "order_id", "left_anti").join(pairs, ["seller_id", "customer_unique_id"], "left_semi")
-    return own.unionByName(renumbered)
+    stored = read_before(spark, f"{state.rstrip('/')}/facts", ORDER_FACTS)
+    numbered = facts_ops.with_repeat_sequence(latest_per_key(stored, ["order_id", "seller_id"]))
+    return facts_ops.with_places(numbered, merchants).select(*facts_ops.FACT_COLUMNS)
 
 
 def run_order_seller_facts(spark: SparkSession, sources: dict[str, str], lookups: RawTables, state: str,
                            checkpoint: str, max_files: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Process all arrived order, line and review files; return the current fact table."""
-    logs = LogSet(state)
-    fact_log = f"{state.rstrip('/')}/facts"
+    columns = [c.split()[0] for c in ORDER_FACTS.split(", ")]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        headers, new_h = logs.append_new(s, "order_headers", rows_of(batch, "order_headers"), batch_id)
-        lines, new_l = logs.append_new(s, "order_items", rows_of(batch, "order_items"), batch_id)
-        reviews, new_r = logs.append_new(s, "order_reviews", rows_of(batch, "order_reviews"), batch_id)
-        touched = new_h.select("order_id").unionByName(new_l.select("order_id")).unionByName(
-            new_r.select("order_id")
-        ).distinct()
-        write_batch(refreshed_facts(lookups, headers, lines, reviews, touched, settings), fact_log, batch_id)
-
-    stream = tagged_stream(spark, sources, max_files)
-    _run(stream.writeStream.foreachBatch(per_batch), checkpoint, "order_seller_facts")
-    return latest_per_key(read_before(spark, fact_log, FACT_DDL), ["order_id", "seller_id"])
+        orders = cut(batch)
+        arrived = lookups.replace(**{table: orders.select(F.inline(table)) for table in sources})
+        write_batch(facts_ops.unnumbered_facts(arrived, settings).select(*columns), f"{state.rstrip('/')}/facts", batch_id)
+
+    stream = touched_orders(spark, sources, max_files)
+    _run(spark, stream.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, "order_seller_facts")
+    return current_facts(spark, state, lookups.merchants)
