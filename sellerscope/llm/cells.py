@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from sellerscope.llm.workspace import Workspace
 
-#: Members of a block while a group has fewer than BLOCKS blocks; beyond that blocks grow, to MOST_ROWS.
+#: Usual members of a block while a group has fewer than BLOCKS blocks; beyond that blocks grow, to MOST_ROWS.
 FEW_ROWS = 128
 BLOCKS = 64
 MOST_ROWS = 2048
 MOST_BYTES = 8 << 20
 
 
-def meeting_cells(work: Workspace, members: DataFrame) -> DataFrame:
+def meeting_cells(work: Workspace, members: DataFrame, few_rows: int = FEW_ROWS) -> DataFrame:
     """(id, cell, block, within) rows of ``members`` (group, id, size in bytes); groups of one are left out.
 
     A group is dealt into blocks by the id's hash, and each pair of blocks makes a cell.
     So no cell outgrows a task, however many members one group has. Two members of one
     block also meet in that block's cells with other blocks; ``within`` marks the one cell
-    of a block alone.
+    of a block alone. Larger blocks (``few_rows``) copy members less often and suit cheap comparisons.
     """
     members = work.stage(members)
     blocks = F.greatest(
-        F.least(F.ceil(F.count("*") / FEW_ROWS), F.lit(BLOCKS)),
+        F.least(F.ceil(F.count("*") / few_rows), F.lit(BLOCKS)),
         F.ceil(F.count("*") / MOST_ROWS),
         F.ceil(F.sum("size") / MOST_BYTES),
     )
