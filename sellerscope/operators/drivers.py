@@ -1,10 +1,10 @@
 """What drives the health score: forest importance and fixed-effects regressions.
 
 The regressions are solved from distributed sufficient statistics. Pass one sums
-X'X, X'y and the moments of y per partition (numpy inside ``mapInPandas``) and
-Spark adds the partial matrices; the driver only inverts a p x p matrix (p is the
-number of regressors plus fixed-effect levels). Pass two sums the HC3 "meat"
-x x' e^2 / (1 - h)^2 the same way.
+the products of all variables of all models per partition (numpy inside
+``mapInPandas``) and Spark adds the partial matrices; the driver only inverts a
+p x p matrix per model (p is the number of regressors plus fixed-effect levels).
+Pass two sums the HC3 "meat" x x' e^2 / (1 - h)^2 of all models the same way.
 """
 
 from __future__ import annotations
@@ -140,15 +140,12 @@ def regression_sample(scored: DataFrame, settings: Settings = DEFAULT) -> DataFr
 
 
 def _design(pdf: pd.DataFrame, numeric: list[str], levels: dict[str, list[str]], scale: np.ndarray) -> np.ndarray:
-    """Design matrix: intercept, numeric columns, then indicators (first level dropped)."""
-    cols = [np.ones(len(pdf))]
-    for c in numeric:
-        cols.append(pdf[c].to_numpy(dtype=float))
+    """One column each for the intercept, the numeric variables and every factor level but the first."""
+    columns = [np.ones(len(pdf)), *(pdf[c].to_numpy(dtype=float) for c in numeric)]
     for factor, values in levels.items():
-        v = pdf[factor].to_numpy()
-        for level in values[1:]:
-            cols.append((v == level).astype(float))
-    return np.column_stack(cols) / scale
+        found = pdf[factor].to_numpy()
+        columns += [(found == level).astype(float) for level in values[1:]]
+    return np.column_stack(columns) / scale
 
 
 def _sum_matrices(df: DataFrame, fn, size: int) -> np.ndarray:
@@ -170,69 +167,80 @@ def _sum_matrices(df: DataFrame, fn, size: int) -> np.ndarray:
 def ols_hc3(sample: DataFrame, target: str, regressors: list[str], controls: list[str],
             factors: list[str]) -> dict:
     """Least squares with fixed effects and HC3 standard errors, from distributed sums."""
-    numeric = [*regressors, *controls]
-    data = sample.select(target, *numeric, *factors)
-    level_rows = data.select(F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.col(f).cast("string").alias("v"))
-                                                 for f in factors])).alias("l")).select("l.*").distinct()
-    # Fixed-effect levels: one row per level of each factor (bounded by the design width).
-    levels: dict[str, list[str]] = {f: [] for f in factors}
-    for row in level_rows.collect():
-        levels[row["f"]].append(row["v"])
-    for f in factors:
-        levels[f].sort()
-    # Column scales keep X'X well conditioned; coefficients are unscaled afterwards.
-    spread = data.agg(*[F.max(F.abs(F.col(c))).alias(c) for c in numeric]).first()
-    scale = np.ones(1 + len(numeric) + sum(len(v) - 1 for v in levels.values()))
-    for i, c in enumerate(numeric):
-        s = spread[c] or 1.0
-        scale[1 + i] = s if s > 0 else 1.0
-    p = len(scale)
-
-    def gram(pdf: pd.DataFrame) -> np.ndarray:
-        x = _design(pdf, numeric, levels, scale)
-        y = pdf[target].to_numpy(dtype=float)
-        return np.concatenate([(x.T @ x).ravel(), x.T @ y, [y.sum(), (y * y).sum(), float(len(y))]])
-
-    g = _sum_matrices(data, gram, p * p + p + 3)
-    xtx = g[: p * p].reshape(p, p)
-    xty = g[p * p: p * p + p]
-    sy, syy, n = g[p * p + p], g[p * p + p + 1], g[p * p + p + 2]
-    bread = np.linalg.pinv(xtx, rcond=1e-12, hermitian=True)
-    beta = bread @ xty
-
-    def meat(pdf: pd.DataFrame) -> np.ndarray:
-        x = _design(pdf, numeric, levels, scale)
-        y = pdf[target].to_numpy(dtype=float)
-        e = y - x @ beta
-        h = np.einsum("ij,jk,ik->i", x, bread, x)
-        denom = (1.0 - h) ** 2
-        w = np.where(denom > 1e-12, e * e / np.where(denom > 1e-12, denom, 1.0), 0.0)
-        rss = float((e * e).sum())
-        return np.concatenate([((x * w[:, None]).T @ x).ravel(), [rss]])
-
-    m = _sum_matrices(data, meat, p * p + 1)
-    cov = bread @ m[: p * p].reshape(p, p) @ bread
-    rss = m[p * p]
-    tss = syy - sy * sy / n if n else float("nan")
-    r2 = 1.0 - rss / tss if tss > 0 else float("nan")
-    beta, cov = beta / scale, cov / np.outer(scale, scale)
-    # The pseudo-inverse gave the shortest scaled solution; without its part in the null
-    # space of the unscaled design it is the shortest one in the columns' own units.
+    return fit_models(sample, [(target, regressors)], controls, factors)[0]
+
+
+def fit_models(sample: DataFrame, models: list[tuple[str, list[str]]], controls: list[str],
+               factors: list[str]) -> list[dict]:
+    """Several least-squares models (target, regressors) with the same controls and factors.
+
+    The products of all variables, targets included, are summed once; every model is solved
+    from its part of that matrix. A second pass sums the squared errors of all models.
+    """
+    numeric = sorted({c for target, regressors in models for c in (target, *regressors)} | set(controls))
+    data = sample.select(*numeric, *factors)
+    # The factor levels are as many as the design has columns, so they fit in one row. Column
+    # scales keep the matrix well conditioned; coefficients are unscaled afterwards.
+    found = data.agg(*(F.max(F.abs(c)).alias(c) for c in numeric), *(F.collect_set(f).alias(f) for f in factors)).first()
+    levels = {f: sorted(found[f]) for f in factors}
+    dummies = sum(max(len(v) - 1, 0) for v in levels.values())
+    scale = np.array([1.0, *(found[c] or 1.0 for c in numeric), *[1.0] * dummies])
+    size = len(scale)
+
+    def products(pdf: pd.DataFrame) -> np.ndarray:
+        z = _design(pdf, numeric, levels, scale)
+        return (z.T @ z).ravel()
+
+    total = _sum_matrices(data, products, size * size).reshape(size, size)
+    n = total[0, 0]
+    fits = []
+    for target, regressors in models:
+        names = [*regressors, *controls]
+        columns = [0, *(1 + numeric.index(c) for c in names), *range(1 + len(numeric), size)]
+        y = 1 + numeric.index(target)
+        bread = np.linalg.pinv(total[np.ix_(columns, columns)], rcond=1e-12, hermitian=True)
+        fits.append((names, columns, y, bread, bread @ total[columns, y]))
+
+    def errors(pdf: pd.DataFrame) -> np.ndarray:
+        z = _design(pdf, numeric, levels, scale)
+        sums = []
+        for _, columns, y, bread, beta in fits:
+            x = z[:, columns]
+            squares = (z[:, y] - x @ beta) ** 2
+            free = (1.0 - ((x @ bread) * x).sum(axis=1)) ** 2
+            weights = np.where(free > 1e-12, squares / np.where(free > 1e-12, free, 1.0), 0.0)
+            sums += [((x * weights[:, None]).T @ x).ravel(), [squares.sum()]]
+        return np.concatenate(sums)
+
+    sums = _sum_matrices(data, errors, sum(len(columns) ** 2 + 1 for _, columns, *_ in fits))
+    out = []
+    for names, columns, y, bread, beta in fits:
+        p = len(columns)
+        meat, rss, sums = sums[: p * p].reshape(p, p), sums[p * p], sums[p * p + 1 :]
+        spread = total[y, y] - total[0, y] ** 2 / n if n else float("nan")
+        units = scale[columns] / scale[y]
+        beta, cov = _shortest(total[np.ix_(columns, columns)], scale[columns], beta / units, bread @ meat @ bread / np.outer(units, units))
+        terms = {}
+        for name, coef, variance in zip(["Intercept", *names], beta, np.diag(cov)):
+            se = math.sqrt(max(variance, 0.0))
+            terms[name] = (float(coef), se, math.erfc(abs(coef / se) / math.sqrt(2.0)) if se > 0 else float("nan"))
+        out.append({"terms": terms, "n_obs": int(n), "r_squared": float(1.0 - rss / spread) if spread > 0 else float("nan")})
+    return out
+
+
+def _shortest(xtx: np.ndarray, scale: np.ndarray, beta: np.ndarray, cov: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest solution in the columns' own units.
+
+    The pseudo-inverse gave the shortest scaled one; what is taken away here is its part in
+    the null space of the unscaled design.
+    """
     values, vectors = np.linalg.eigh(xtx)
     null = vectors[:, values <= 1e-12 * values.max(initial=0.0)] / scale[:, None]
-    if null.shape[1]:
-        basis = np.linalg.qr(null)[0]
-        project = np.eye(p) - basis @ basis.T
-        beta, cov = project @ beta, project @ cov @ project
-    names = ["Intercept", *numeric]
-    out = {}
-    for i, name in enumerate(names):
-        coef = beta[i]
-        se = math.sqrt(max(cov[i, i], 0.0))
-        z = coef / se if se > 0 else float("nan")
-        pval = math.erfc(abs(z) / math.sqrt(2.0)) if se > 0 else float("nan")
-        out[name] = (float(coef), float(se), float(pval))
-    return {"terms": out, "n_obs": int(n), "r_squared": float(r2)}
+    if not null.shape[1]:
+        return beta, cov
+    basis = np.linalg.qr(null)[0]
+    project = np.eye(len(beta)) - basis @ basis.T
+    return project @ beta, project @ cov @ project
 
 
 # What a change of one unit means for each regressor, and the name, factor and unit of each target.
@@ -263,8 +271,9 @@ def regression_summaries(sample: DataFrame, settings: Settings = DEFAULT) -> Dat
     r = settings.regression
     sample = cut(sample)
     rows = []
-    for model, target, regressors in r.models:
-        fit = ols_hc3(sample, target, list(regressors), [c for c, _ in r.controls], ["category_bucket", "month_factor"])
+    fits = fit_models(sample, [(target, list(regressors)) for _, target, regressors in r.models],
+                      [c for c, _ in r.controls], ["category_bucket", "month_factor"])
+    for (model, target, regressors), fit in zip(r.models, fits):
         labels = [(c, c) for c in regressors] + list(r.controls)
         for col, term in labels:
             coef, se, pval = fit["terms"][col]
