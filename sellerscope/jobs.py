@@ -209,7 +209,7 @@ class SellerViews:
             else self.stages.scored, self.snapshot, self.actions, self.segments, self.stages.settings))
 
     def view(self, segment: str = "All", priority: str = "All") -> DataFrame:
-        return segments.filtered_latest_view(self.dashboard, segment, priority)
+        return segments.latest_view(self.snapshot, self.segments, self.stages.settings, segment, priority)
 
 
 def _sellers(spark: SparkSession, data_dir: str, learned: bool = False) -> SellerViews:

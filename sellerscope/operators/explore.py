@@ -78,6 +78,10 @@ def item_features(item_facts_df: DataFrame) -> DataFrame:
 
 def item_monthly_metrics(features: DataFrame) -> DataFrame:
     """Seller-month value, mean delay, mean review and distinct orders (null month kept)."""
+    return _by_seller_month(features).drop("good_review_rate")
+
+
+def _by_seller_month(features: DataFrame) -> DataFrame:
     return (
         features.where(F.col("seller_id").isNotNull())
         .groupBy("seller_id", "order_month")
@@ -86,6 +90,7 @@ def item_monthly_metrics(features: DataFrame) -> DataFrame:
             F.avg("delivery_delay").alias("avg_delay"),
             F.avg("review_score").alias("avg_review"),
             F.countDistinct("order_id").cast("bigint").alias("order_count"),
+            F.avg(F.col("good_review").cast("double")).alias("good_review_rate"),
         )
     )
 
@@ -124,11 +129,8 @@ def lifetime_repeat_rate(item_facts_df: DataFrame, repeat_rows: DataFrame) -> Da
 
 
 def item_good_review_rate(features: DataFrame) -> DataFrame:
-    return (
-        features.where(F.col("seller_id").isNotNull())
-        .groupBy("seller_id", "order_month")
-        .agg(F.avg(F.col("good_review").cast("double")).alias("good_review_rate"))
-    )
+    """Share of well-reviewed rows of each seller-month (null month kept)."""
+    return _by_seller_month(features).select("seller_id", "order_month", "good_review_rate")
 
 
 def repeat_customer_share(item_facts_df: DataFrame) -> DataFrame:
@@ -150,23 +152,8 @@ def repeat_customer_share(item_facts_df: DataFrame) -> DataFrame:
 
 def item_health_monthly(item_facts_df: DataFrame) -> DataFrame:
     """Seller-month table with lifetime repeat rate, good-review rate and the exploration score."""
-    features = item_features(item_facts_df)
-    monthly = item_monthly_metrics(features)
-    repeat = lifetime_repeat_rate(item_facts_df, repeat_customer_orders(item_facts_df)).select(
-        "seller_id", "repeat_rate"
-    )
-    good = item_good_review_rate(features).withColumnRenamed("seller_id", "g_seller").withColumnRenamed(
-        "order_month", "g_month"
-    )
-    joined = (
-        monthly.join(repeat, "seller_id", "left")
-        .join(
-            good,
-            (F.col("seller_id") == F.col("g_seller")) & F.col("order_month").eqNullSafe(F.col("g_month")),
-            "left",
-        )
-        .drop("g_seller", "g_month")
-    )
+    repeat = lifetime_repeat_rate(item_facts_df, repeat_customer_orders(item_facts_df)).select("seller_id", "repeat_rate")
+    joined = _by_seller_month(item_features(item_facts_df)).join(repeat, "seller_id", "left")
     cols = [c for c, _ in SCORE_WEIGHTS]
     z = standardize(joined, cols, impute=False, suffix="__z")
     score = None

@@ -196,6 +196,21 @@ def filtered_latest_view(dashboard: DataFrame, segment: str = "All", priority: s
     latest = dashboard.groupBy("seller_id").agg(
         F.max_by(F.struct(*[c for c in VIEW_COLUMNS if c != "seller_id"]), "order_month").alias("r")
     ).select("seller_id", "r.*")
+    return _passing(latest, segment, priority)
+
+
+def latest_view(snapshot: DataFrame, segments: DataFrame, settings: Settings = DEFAULT, segment: str = "All",
+                priority: str = "All") -> DataFrame:
+    """The same rows as ``filtered_latest_view``, from the snapshot, which holds each seller's latest month."""
+    rows = snapshot.join(segments.select("seller_id", "segment"), "seller_id", "left").select(
+        "*",
+        recommended_action("health_score", "dominant_issue", settings).alias("recommended_action"),
+        intervention_priority("health_score", "health_score_delta", settings).alias("intervention_priority"),
+    )
+    return _passing(rows, segment, priority)
+
+
+def _passing(latest: DataFrame, segment: str, priority: str) -> DataFrame:
     if segment != "All":
         latest = latest.where(F.col("segment") == F.lit(segment))
     if priority != "All":
