@@ -117,7 +117,8 @@ def run_seller_month_kpis(spark: SparkSession, orders_source: str, lines_source:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         orders = cut(batch)
         sums = order_sums(orders.select(F.inline("order_headers")), orders.select(F.inline("order_items")))
-        write_batch(sums, sums_log, batch_id, within=["order_month"])
+        # Dealt out by ranges, so that a task writes to few months and a large month goes to many tasks.
+        write_batch(sums.repartitionByRange("order_month", "order_id"), sums_log, batch_id, within=["order_month"])
         known = read_before(batch.sparkSession, sums_log, ORDER_SUMS, batch_id + 1)
         touched = known.where(F.col(BATCH) == batch_id).select("seller_id", "order_month").distinct()
         # One row per calendar month with orders.
