@@ -20,6 +20,9 @@ the executors' disks and in the checkpoint, not in their memory.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +91,17 @@ def touched_orders(spark: SparkSession, sources: dict[str, str], max_files: int
     return arrivals.groupBy("order_id").agg(*(F.collect_set(table).alias(table) for table in sources))
 
 
+@contextmanager
+def adaptive(spark: SparkSession) -> Iterator[None]:
+    """Lets the plain queries inside a micro-batch size their shuffles; stateful plans may not."""
+    usual = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", usual)
+
+
 # ---------------------------------------------------------------- running seller-month KPIs
 
 ORDER_SUMS = "order_id string, seller_id string, order_month date, gmv double, item_count bigint"
@@ -116,18 +130,19 @@ def run_seller_month_kpis(spark: SparkSession, orders_source: str, lines_source:
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         orders = cut(batch)
-        sums = order_sums(orders.select(F.inline("order_headers")), orders.select(F.inline("order_items")))
-        # Dealt out by ranges, so that a task writes to few months and a large month goes to many tasks.
-        write_batch(sums.repartitionByRange("order_month", "order_id"), sums_log, batch_id, within=["order_month"])
-        known = read_before(batch.sparkSession, sums_log, ORDER_SUMS, batch_id + 1)
-        touched = known.where(F.col(BATCH) == batch_id).select("seller_id", "order_month").distinct()
-        # One row per calendar month with orders.
-        months = [r[0] for r in touched.select("order_month").distinct().collect()]
-        renewed = known.where(F.col("order_month").isin(months)).join(touched, ["seller_id", "order_month"], "left_semi")
-        kpis = latest_per_key(renewed, ["order_id", "seller_id", "order_month"]).groupBy("seller_id", "order_month").agg(
-            money_total("gmv").alias("gmv"), F.count(F.lit(1)).alias("order_count"), F.sum("item_count").alias("item_count")
-        )
-        write_batch(kpis, kpi_log, batch_id)
+        with adaptive(batch.sparkSession):
+            sums = order_sums(orders.select(F.inline("order_headers")), orders.select(F.inline("order_items")))
+            # Dealt out by ranges, so that a task writes to few months and a large month goes to many tasks.
+            write_batch(sums.repartitionByRange("order_month", "order_id"), sums_log, batch_id, within=["order_month"])
+            known = read_before(batch.sparkSession, sums_log, ORDER_SUMS, batch_id + 1)
+            touched = known.where(F.col(BATCH) == batch_id).select("seller_id", "order_month").distinct()
+            # One row per calendar month with orders.
+            months = [r[0] for r in touched.select("order_month").distinct().collect()]
+            renewed = known.where(F.col("order_month").isin(months)).join(touched, ["seller_id", "order_month"], "left_semi")
+            kpis = latest_per_key(renewed, ["order_id", "seller_id", "order_month"]).groupBy("seller_id", "order_month").agg(
+                money_total("gmv").alias("gmv"), F.count(F.lit(1)).alias("order_count"), F.sum("item_count").alias("item_count")
+            )
+            write_batch(kpis, kpi_log, batch_id)
 
     stream = touched_orders(spark, {"order_headers": orders_source, "order_items": lines_source}, max_files)
     _run(spark, stream.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, "seller_month_kpis")
@@ -163,8 +178,9 @@ def run_order_seller_facts(spark: SparkSession, sources: dict[str, str], lookups
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         orders = cut(batch)
-        arrived = lookups.replace(**{table: orders.select(F.inline(table)) for table in sources})
-        write_batch(facts_ops.unnumbered_facts(arrived, settings).select(*columns), f"{state.rstrip('/')}/facts", batch_id)
+        with adaptive(batch.sparkSession):
+            arrived = lookups.replace(**{table: orders.select(F.inline(table)) for table in sources})
+            write_batch(facts_ops.unnumbered_facts(arrived, settings).select(*columns), f"{state.rstrip('/')}/facts", batch_id)
 
     stream = touched_orders(spark, sources, max_files)
     _run(spark, stream.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, "order_seller_facts")
