@@ -111,11 +111,10 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def median_impute(df: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
     """Replace NULL, NaN and infinities by the column median (0 if it has none)."""
     med = column_medians(df, columns)
-    out = df.crossJoin(F.broadcast(med))
-    for c in columns:
-        out = out.withColumn(
-            f"{c}{suffix}", F.coalesce(finite(c), F.col(f"{c}_median"), F.lit(0.0))
-        )
+    # One projection for all columns: a chain of them takes Spark minutes to plan.
+    out = df.crossJoin(F.broadcast(med)).withColumns(
+        {f"{c}{suffix}": F.coalesce(finite(c), F.col(f"{c}_median"), F.lit(0.0)) for c in columns}
+    )
     return out.drop(*[f"{c}_median" for c in columns])
 
 
