@@ -114,11 +114,9 @@ class ForestSettings:
     max_depth: int = 30
     # Split candidates per feature.
     max_bins: int = 256
-    # Groups of trees trained at the same time (concurrent Spark jobs).
-    parallel_groups: int = 4
-    # Memory for split statistics per pass. Larger groups mean fewer passes but
-    # bigger arrays to merge per pass; 512 MB was fastest on 12k seller-months.
-    max_memory_mb: int = 512
+    # Rows that a task holds at once, and rows from which on a node is split by many tasks.
+    rows_per_block: int = 250_000
+    rows_per_node: int = 500_000
     features: tuple = (
         "delivered_rate",
         "on_time_rate",

@@ -11,19 +11,17 @@ from __future__ import annotations
 
 import math
 import sys
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerscope.config import DEFAULT, Settings
 from sellerscope.functions.columns import finite
 from sellerscope.functions.stats import median_impute
+from sellerscope.operators.forest import importance_by_tree
 from sellerscope.session import cut
 
 # The per-partition sums run in Python workers. Shipping this module's functions by
@@ -42,43 +40,14 @@ def forest_training_set(scored: DataFrame, settings: Settings = DEFAULT) -> Data
 def feature_importance(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Impurity importance of each feature in a random forest for health_score.
 
-    The forest is trained in groups of trees side by side. Its importance is the mean over
-    all trees, hence the groups' means weighted by their trees.
+    Each tree counts alike: its importances add up to 1, and the forest's are their mean.
     """
-    f = settings.forest
-    feats = list(f.features)
-    data = forest_training_set(scored, settings)
-    assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(data).select("features", "label")
-    groups = max(1, min(f.parallel_groups, f.num_trees))
-    # Each pass merges one statistics array per partition, and the groups share the cores.
-    vectors = cut(assembled.repartition(max(1, scored.sparkSession.sparkContext.defaultParallelism // groups)))
-    trees = [f.num_trees // groups + (k < f.num_trees % groups) for k in range(groups)]
-
-    def fit(group: int) -> np.ndarray:
-        model = RandomForestRegressor(
-            numTrees=trees[group],
-            minInstancesPerNode=f.min_rows_per_leaf,
-            featureSubsetStrategy="all",
-            maxDepth=f.max_depth,
-            maxBins=f.max_bins,
-            seed=f.seed + group,
-            subsamplingRate=1.0,
-            bootstrap=True,
-            maxMemoryInMB=f.max_memory_mb,
-            cacheNodeIds=True,
-            checkpointInterval=10,
-            featuresCol="features",
-            labelCol="label",
-        ).fit(vectors)
-        return model.featureImportances.toArray() * trees[group]
-
-    with ThreadPoolExecutor(max_workers=groups) as pool:
-        imp = sum(pool.map(fit, range(groups))).tolist()
-    total = sum(imp)
-    if total > 0:
-        imp = [v / total for v in imp]
-    spark = scored.sparkSession
-    return spark.createDataFrame([(name, float(v)) for name, v in zip(feats, imp)], "feature string, importance double")
+    feats = list(settings.forest.features)
+    gains = importance_by_tree(forest_training_set(scored, settings), feats, settings.forest)
+    totals = gains.sum(axis=1, keepdims=True)
+    imp = (gains / np.where(totals > 0, totals, 1.0)).sum(axis=0)
+    imp = (imp / (imp.sum() or 1.0)).tolist()
+    return scored.sparkSession.createDataFrame(list(zip(feats, imp)), "feature string, importance double")
 
 
 def top_drivers(importance: DataFrame, n: int = 8) -> DataFrame:

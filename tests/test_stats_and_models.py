@@ -136,6 +136,22 @@ def test_forest_ranks_planted_feature_first(spark):
     assert math.isclose(sum(imp.values()), 1.0, abs_tol=1e-9) and min(imp.values()) >= 0
 
 
+def test_forest_is_the_same_when_many_tasks_split_its_large_nodes(spark):
+    from sellerscope.config import ForestSettings
+    from sellerscope.operators.forest import importance_by_tree
+
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(900, 3))
+    rows = [(*map(float, r), float(3 * r[0] + r[1] ** 2)) for r in x]
+    df = spark.createDataFrame(rows, "a double, b double, c double, label double")
+    alone, shared = (
+        importance_by_tree(df, ["a", "b", "c"], ForestSettings(num_trees=6, max_bins=32, rows_per_block=300, rows_per_node=n))
+        for n in (10_000, 200)
+    )
+    assert alone.shape == (6, 3) and np.allclose(alone, shared, rtol=1e-6)
+    assert (alone[:, 0] > alone[:, 1]).all() and (alone[:, 1] > alone[:, 2]).all()
+
+
 def test_exploration_grain_and_whole_day_delay(spark):
     t = raw_tables(
         spark,
