@@ -7,7 +7,7 @@ lifetime, and the score is an unbounded weighted z-score with no imputation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerscope.functions.columns import clip, money_total, no_nan
@@ -43,14 +43,15 @@ def item_facts(tables: RawTables) -> DataFrame:
     )
     reviews = (
         tables.order_reviews.select("order_id", "review_id", "review_score")
+        .where("order_id is not null")
+        .repartition("order_id")
         .dropDuplicates()
         .withColumn("review_score", no_nan("review_score"))
     )
     buyers = tables.buyers.select("customer_id", "customer_unique_id")
     return (
-        lines.join(orders, "order_id")
+        lines.join(orders.join(buyers, "customer_id", "left"), "order_id")
         .join(reviews, "order_id", "left")
-        .join(buyers, "customer_id", "left")
         .select(*ITEM_FACT_COLUMNS)
     )
 
@@ -106,8 +107,11 @@ def _pair_orders(item_facts_df: DataFrame) -> DataFrame:
 
 def repeat_customer_orders(item_facts_df: DataFrame) -> DataFrame:
     """Rows whose (seller, buyer person) pair spans more than one order."""
-    repeat_pairs = _pair_orders(item_facts_df).where(F.col("orders") > 1).select("seller_id", "customer_unique_id")
-    return item_facts_df.join(repeat_pairs, ["seller_id", "customer_unique_id"], "left_semi").select(
+    # A window tells several orders from one in a single pass over the joined lines.
+    pair = Window.partitionBy("seller_id", "customer_unique_id")
+    rows = item_facts_df.where(F.col("seller_id").isNotNull() & F.col("customer_unique_id").isNotNull())
+    repeated = rows.withColumn("repeated", F.min("order_id").over(pair) < F.max("order_id").over(pair)).where("repeated")
+    return repeated.select(
         "order_id", "order_item_id", "review_id", "seller_id", "customer_unique_id"
     )
 
@@ -168,8 +172,6 @@ def item_health_monthly(item_facts_df: DataFrame) -> DataFrame:
 
 def top_bottom_merchants(health_monthly: DataFrame, n: int = 5) -> DataFrame:
     """The n best and n worst seller-months by exploration score; NULL scores last both ways."""
-    from pyspark.sql import Window
-
     ties = [F.col("seller_id").asc(), F.col("order_month").asc_nulls_last()]
     sides = []
     for side, order in (("top", F.col("health_score").desc_nulls_last()),
