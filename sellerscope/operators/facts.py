@@ -1,8 +1,9 @@
 """Order-level facts: review rollup, categories, line rollup, delivery and repeat orders.
 
-Partitioning: order lines are hash-partitioned by order_id once; the de-duplication,
-the per (order, seller) rollup and the joins with orders and reviews all reuse
-that partitioning, so the largest table is shuffled a single time.
+Partitioning: once order lines have their categories, they are hash-partitioned by
+order_id; the per (order, seller) rollup and the joins with orders and reviews all
+reuse that partitioning. Buyers are joined to the orders before that, so that the
+wider rows of the sellers' orders need not move for them.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def item_categories(order_items: DataFrame, products: DataFrame, category_transl
 def order_seller_rollup(tables: RawTables) -> DataFrame:
     """One row per (order, seller): value, freight, line and product counts, modal category."""
     lines = item_categories(tables.order_items, tables.products, tables.category_translation)
-    lines = lines.where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
+    lines = lines.where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull()).repartition("order_id")
     return lines.groupBy("order_id", "seller_id").agg(
         money_total("price").alias("gmv"),
         money_total("freight_value").alias("freight_value"),
@@ -143,7 +144,7 @@ def with_repeat_sequence(pairs: DataFrame) -> DataFrame:
 def _pairs_with_buyer(tables: RawTables, rollup: DataFrame, orders: DataFrame) -> DataFrame:
     # customer_id is the buyers key, so the join cannot fan out.
     buyers = tables.buyers.select("customer_id", "customer_unique_id", "customer_state")
-    return rollup.join(orders, "order_id").join(buyers, "customer_id", "left")
+    return rollup.join(orders.join(buyers, "customer_id", "left"), "order_id")
 
 
 def repeat_order_sequence(tables: RawTables, settings: Settings = DEFAULT) -> DataFrame:
