@@ -262,8 +262,8 @@ def product_review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyers_lost_to_delays(spark: SparkSession, data_dir: str, return_days: int = 180) -> DataFrame:
     """Returning buyers that late first deliveries cost each seller."""
-    tables = load_tables(spark, data_dir)
-    return outreach.buyers_lost_to_delays(facts.order_seller_facts(tables), table_ops.parse_order_times(tables.order_headers), return_days)
+    purchases = facts.with_repeat_sequence(facts.unnumbered_facts(load_tables(spark, data_dir)))
+    return outreach.buyers_lost_to_delays(purchases, return_days)
 
 
 def intervention_briefs(spark: SparkSession, data_dir: str) -> DataFrame:

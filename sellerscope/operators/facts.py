@@ -1,8 +1,8 @@
 """Order-level facts: review rollup, categories, line rollup, delivery and repeat orders.
 
 Partitioning: once order lines have their categories, they are hash-partitioned by
-order_id; the per (order, seller) rollup and the joins with orders and reviews all
-reuse that partitioning. Buyers are joined to the orders before that, so that the
+order_id; the removal of repeated lines, the per (order, seller) rollup and the joins
+with orders and reviews all reuse that partitioning. Buyers are joined to the orders before that, so that the
 wider rows of the sellers' orders need not move for them.
 """
 
@@ -53,9 +53,10 @@ def distinct_lines(order_items: DataFrame) -> DataFrame:
 
 def item_categories(order_items: DataFrame, products: DataFrame, category_translation: DataFrame) -> DataFrame:
     """Every distinct order line with the translated category of its product."""
-    lines = distinct_lines(order_items)
     cats = translate_categories(products, category_translation).select("product_id", "category")
-    return lines.join(cats, "product_id", "left").select(
+    # product_id is the products key, so repeats of a line are still equal after the join.
+    # Removing them only then leaves the lines partitioned by order_id.
+    return distinct_lines(order_items.join(cats, "product_id", "left")).select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value", "category"
     )
 
@@ -63,7 +64,7 @@ def item_categories(order_items: DataFrame, products: DataFrame, category_transl
 def order_seller_rollup(tables: RawTables) -> DataFrame:
     """One row per (order, seller): value, freight, line and product counts, modal category."""
     lines = item_categories(tables.order_items, tables.products, tables.category_translation)
-    lines = lines.where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull()).repartition("order_id")
+    lines = lines.where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
     return lines.groupBy("order_id", "seller_id").agg(
         money_total("price").alias("gmv"),
         money_total("freight_value").alias("freight_value"),
@@ -111,7 +112,7 @@ def valid_orders(order_headers: DataFrame, settings: Settings = DEFAULT) -> Data
     """Orders with a valid purchase time, with their month and delivery features."""
     o = parse_order_times(order_headers).where(F.col("order_purchase_timestamp").isNotNull())
     return delivery_columns(o, settings).select(
-        *DELIVERY_COLUMNS, "customer_id", "order_purchase_timestamp",
+        *DELIVERY_COLUMNS, "customer_id", "order_purchase_timestamp", "order_delivered_customer_date",
         F.trunc("order_purchase_timestamp", "month").alias("order_month"),
     )
 

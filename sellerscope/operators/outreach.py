@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sellerscope.config import DEFAULT, HEALTH_METRICS, PLAYBOOKS, Settings
 from sellerscope.functions.columns import days_between, finite, money_total, parse_time, rounded
 from sellerscope.functions.stats import exact_quantiles
+from sellerscope.session import cut
 
 LAPSED_COLUMNS = (
     "seller_id",
@@ -173,25 +174,26 @@ def product_review_audit(lines: DataFrame, facts: DataFrame, products: DataFrame
     )
 
 
-def buyers_lost_to_delays(facts: DataFrame, order_times: DataFrame, return_days: int = 180) -> DataFrame:
+def buyers_lost_to_delays(facts: DataFrame, return_days: int = 180) -> DataFrame:
     """How many returning buyers each seller lost because their first order came late.
 
     A buyer returned if it bought from the seller again within ``return_days`` of the first
     order's delivery; first orders for which that time is not over yet are left out. Late first
     orders are judged by the on-time ones of the same seller and month, so months without
     either kind do not count, and a seller's season or range of goods is no reason for blame.
+    ``facts`` need their purchase and delivery times and the buyer's order numbers.
     """
     bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     wait = F.make_dt_interval(F.lit(return_days))
-    rows = facts.select("order_id", "seller_id", "customer_unique_id", "order_month", "customer_seller_order_number", "is_delivered", "delay_days").join(
-        order_times.select("order_id", bought, delivered), "order_id"
-    )
-    newest = rows.agg(F.max(bought).alias("newest"))
     first = F.col("customer_seller_order_number") == 1
-    pairs = rows.where("customer_unique_id is not null").groupBy("seller_id", "customer_unique_id").agg(
+    # Kept, as the latest purchase of all is sought in the same rows, those without a buyer included.
+    pairs = cut(facts.groupBy("seller_id", "customer_unique_id").agg(
         F.max(F.when(first, F.struct("order_month", delivered.alias("delivered"), "is_delivered", "delay_days"))).alias("first"),
         F.collect_list(F.when(~first, bought)).alias("later"),
-    ).select("seller_id", "first.*", "later")
+        F.max(bought).alias("latest"),
+    ).select("seller_id", "first.*", "later", "latest"))
+    newest = pairs.agg(F.max("latest").alias("newest"))
+    # Without a buyer there is no first order, so those rows drop out here.
     judged = pairs.where("is_delivered and delay_days is not null").crossJoin(F.broadcast(newest)).where(F.col("delivered") + wait <= F.col("newest"))
     returned = F.exists("later", lambda at: (at > F.col("delivered")) & (at <= F.col("delivered") + wait))
     late = F.col("delay_days") > 0

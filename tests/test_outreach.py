@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from row_checks import assert_same_rows, duck_for
 from sellerscope import jobs
 from sellerscope.operators import outreach_sql as O
-from sellerscope.operators.outreach import product_review_audit
+from sellerscope.operators.outreach import buyers_lost_to_delays, product_review_audit
 
 CASES = [
     ("lapsed_sellers", O.LAPSED_SELLERS_SQL, ["seller_id"]),
@@ -48,3 +49,27 @@ def test_a_review_counts_once_for_each_product_of_the_order(spark):
     # Two of the three sales of toys that were reviewed have a bad review.
     assert found["p1"].category_bad_rate == pytest.approx(2 / 3) and found["p1"].excess_bad_reviews == pytest.approx(1 / 3)
     assert (found["p3"].category, found["p3"].excess_bad_reviews, found["p3"].product_photos_qty) == ("Unknown", 0.0, None)
+
+
+PURCHASES = (
+    "order_id string, seller_id string, customer_unique_id string, order_month string, order_purchase_timestamp string, order_delivered_customer_date string, "
+    "customer_seller_order_number long, is_delivered boolean, delay_days double, gmv double, review_score double"
+)
+
+
+def _purchases(spark):
+    """Made up for the tests: a late and an on-time first order, a return after the latter, and the newest purchase, whose buyer is unknown."""
+    rows = [
+        ("o1", "s", "late", "2022-01", "2022-01-01 00:00:00", "2022-01-09 00:00:00", 1, True, 2.0, 10.0, 1.0),
+        ("o2", "s", "punctual", "2022-01", "2022-01-02 00:00:00", "2022-01-05 00:00:00", 1, True, -1.0, 20.0, 5.0),
+        ("o3", "s", "punctual", "2022-03", "2022-03-01 00:00:00", "2022-03-05 00:00:00", 2, True, -1.0, 5.0, None),
+        ("o4", "t", "late", "2022-04", "2022-04-01 00:00:00", None, 1, False, None, 7.0, None),
+        ("o5", "t", None, "2022-12", "2022-12-01 00:00:00", None, None, False, None, 7.0, None),
+    ]
+    times = {c: F.col(c).cast("timestamp_ntz") for c in ("order_purchase_timestamp", "order_delivered_customer_date")}
+    return spark.createDataFrame(rows, PURCHASES).withColumns(times)
+
+
+def test_buyers_lost_are_judged_from_the_purchases_alone(spark):
+    (row,) = buyers_lost_to_delays(_purchases(spark)).collect()
+    assert (row.seller_id, row.late_buyers, row.late_returned, row.on_time_buyers, row.on_time_returned, row.lost_buyers) == ("s", 1, 0, 1, 1, 1.0)

@@ -29,8 +29,12 @@ def test_seller_orders_stay_where_their_order_is(large):
     rollup = facts.order_seller_rollup(large)
     assert _moves(rollup, "order_id", "seller_id") == 0
     # Buyers go to the order headers, which then go to the lines.
-    assert _moves(facts.repeat_order_sequence(large), "order_id") == 3
+    assert _moves(facts.repeat_order_sequence(large), "order_id") == 2
 
 
 def test_returning_buyers_are_found_in_one_pass(large):
     assert _moves(explore.repeat_customer_orders(explore.item_facts(large)), "seller_id", "customer_unique_id") == 1
+
+
+def test_order_lines_are_dealt_out_by_order_once(large):
+    assert _moves(facts.order_seller_rollup(large), "order_id") == 1
