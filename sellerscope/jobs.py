@@ -236,8 +236,7 @@ def lapsed_sellers(spark: SparkSession, data_dir: str, min_idle_months: int = 3)
 def winback_buyers(spark: SparkSession, data_dir: str, min_idle_days: int = 90) -> DataFrame:
     """Contact list of each seller's buyers who have gone quiet."""
     v = _sellers(spark, data_dir)
-    times = table_ops.parse_order_times(v.stages.tables.order_headers)
-    return outreach.winback_buyers(v.stages.facts, times, v.actions, min_idle_days)
+    return outreach.winback_buyers(facts.unnumbered_facts(v.stages.tables), v.actions, min_idle_days)
 
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

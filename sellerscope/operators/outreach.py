@@ -3,7 +3,7 @@ hand-overs, products behind bad reviews, buyers lost to delays, and briefs on fl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerscope.config import DEFAULT, HEALTH_METRICS, PLAYBOOKS, Settings
@@ -43,41 +43,35 @@ def lapsed_sellers(snapshot: DataFrame, min_idle_months: int = 3) -> DataFrame:
     )
 
 
-def winback_buyers(facts: DataFrame, order_times: DataFrame, actions: DataFrame, min_idle_days: int = 90) -> DataFrame:
+def winback_buyers(facts: DataFrame, actions: DataFrame, min_idle_days: int = 90) -> DataFrame:
     """Each seller's buyers who have gone quiet, and whether they have bought elsewhere since.
 
     A buyer is quiet when its last purchase from the seller lies ``min_idle_days`` or more
-    before the latest purchase of all.
+    before the latest purchase of all. ``facts`` need their purchase times.
     """
-    bought = F.col("order_purchase_timestamp")
-    purchases = facts.select("order_id", "seller_id", "customer_unique_id", "gmv", "review_score").join(
-        order_times.select("order_id", "order_purchase_timestamp"), "order_id"
-    )
-    newest = purchases.agg(F.max(bought).alias("newest"))
-    pairs = (
-        purchases.where("customer_unique_id is not null")
-        .groupBy("seller_id", "customer_unique_id")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            money_total("gmv").alias("gmv"),
-            F.max(F.struct(bought.alias("at"), "order_id", "review_score")).alias("last"),
-        )
-    )
+    # Kept, as the latest purchase of all is sought in the same rows, those without a buyer included.
+    pairs = cut(facts.groupBy("seller_id", "customer_unique_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        money_total("gmv").alias("gmv"),
+        F.max(F.struct(F.col("order_purchase_timestamp").alias("at"), "order_id", "review_score")).alias("last"),
+    ).select("seller_id", "customer_unique_id", "orders", "gmv", "last.at", "last.review_score"))
+    newest = pairs.agg(F.max("at").alias("newest"))
     # A purchase later than the buyer's last one here can only be at another seller.
-    anywhere = purchases.where("customer_unique_id is not null").groupBy("customer_unique_id").agg(F.max(bought).alias("last_anywhere"))
+    anywhere = F.max("at").over(Window.partitionBy("customer_unique_id"))
     return (
-        pairs.crossJoin(F.broadcast(newest))
-        .where(days_between("newest", "last.at") >= min_idle_days)
-        .join(anywhere, "customer_unique_id")
+        pairs.where("customer_unique_id is not null")
+        .withColumn("last_anywhere", anywhere)
+        .crossJoin(F.broadcast(newest))
+        .where(days_between("newest", "at") >= min_idle_days)
         .join(actions.select("seller_id", "recommended_action"), "seller_id", "left")
         .select(
             "seller_id",
             "customer_unique_id",
             "orders",
             "gmv",
-            F.col("last.at").alias("last_purchase"),
-            F.col("last.review_score").alias("last_review_score"),
-            (F.col("last_anywhere") > F.col("last.at")).alias("bought_elsewhere_since"),
+            F.col("at").alias("last_purchase"),
+            F.col("review_score").alias("last_review_score"),
+            (F.col("last_anywhere") > F.col("at")).alias("bought_elsewhere_since"),
             "recommended_action",
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from row_checks import assert_same_rows, duck_for
 from sellerscope import jobs
 from sellerscope.operators import outreach_sql as O
-from sellerscope.operators.outreach import buyers_lost_to_delays, product_review_audit
+from sellerscope.operators.outreach import buyers_lost_to_delays, product_review_audit, winback_buyers
 
 CASES = [
     ("lapsed_sellers", O.LAPSED_SELLERS_SQL, ["seller_id"]),
@@ -73,3 +73,10 @@ def _purchases(spark):
 def test_buyers_lost_are_judged_from_the_purchases_alone(spark):
     (row,) = buyers_lost_to_delays(_purchases(spark)).collect()
     assert (row.seller_id, row.late_buyers, row.late_returned, row.on_time_buyers, row.on_time_returned, row.lost_buyers) == ("s", 1, 0, 1, 1, 1.0)
+
+
+def test_quiet_buyers_are_found_in_the_purchases_alone(spark):
+    actions = spark.createDataFrame([("s", "growth")], "seller_id string, recommended_action string")
+    found = {(r.seller_id, r.customer_unique_id): (r.orders, r.gmv, r.last_review_score, r.bought_elsewhere_since, r.recommended_action)
+             for r in winback_buyers(_purchases(spark), actions).collect()}
+    assert found == {("s", "late"): (1, 10.0, 1.0, True, "growth"), ("s", "punctual"): (2, 25.0, None, False, "growth"), ("t", "late"): (1, 7.0, None, False, None)}
