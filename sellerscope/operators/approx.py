@@ -7,6 +7,8 @@ the sketch's grid per row, so its cost is one pass with no sort and no join.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -62,9 +64,13 @@ def approx_health_scores(zscores: DataFrame, settings: Settings = DEFAULT) -> Da
 
 
 def approx_monthly_buyers(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per seller-month, with exact order counts."""
+    """HyperLogLog estimate of distinct buyers per seller-month, with exact order counts.
+
+    A sketch grows with the buyers it has seen, so the many small seller-months take little memory.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))  # as a power of two
     return facts.groupBy("seller_id", "order_month").agg(
-        F.approx_count_distinct("customer_unique_id", rsd).cast("bigint").alias("approx_unique_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", registers)).alias("approx_unique_customers"),
         F.count("order_id").cast("bigint").alias("exact_orders"),
     )
 

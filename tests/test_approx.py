@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from sellerscope import jobs
+from sellerscope.operators.approx import approx_monthly_buyers
 
 
 def test_approx_scores_within_one_point(spark, sf_mid):
@@ -29,3 +30,12 @@ def test_approx_buyers_and_quartiles(spark, sf_mid):
     assert bad == 0
     q = jobs.approx_median_health_by_month(spark, sf_mid)
     assert q.where(~((F.col("approx_p25") <= F.col("approx_median")) & (F.col("approx_median") <= F.col("approx_p75")))).count() == 0
+
+
+def test_buyer_sketches_grow_with_the_buyers(spark):
+    """Registers of a fixed size would fill a task's memory with the many small seller-months."""
+    facts = spark.createDataFrame([("o1", "s", "2022-01", "b1"), ("o2", "s", "2022-01", "b1"), ("o3", "s", "2022-02", None)],
+                                  "order_id string, seller_id string, order_month string, customer_unique_id string")
+    found = approx_monthly_buyers(facts)
+    assert {tuple(r) for r in found.collect()} == {("s", "2022-01", 1, 2), ("s", "2022-02", 0, 1)}
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
