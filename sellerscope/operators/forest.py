@@ -18,11 +18,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellerscope import config
 from sellerscope.config import ForestSettings
 from sellerscope.session import cut
 
-# Workers run these functions without the package installed on the executors.
+# Workers run these functions, and read their settings, without the package installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(config)
 
 # Trees whose samples one task draws from a block.
 TREES_PER_TASK = 20
@@ -122,7 +124,8 @@ def _histograms(settings: ForestSettings, features: int, splits: dict, large: se
             for wanted in sorted(n for t, n in large if t == tree):
                 here = np.flatnonzero(node == wanted)
                 w = weight[here].astype(float)
-                sums = [np.bincount(b[here], v, settings.max_bins) for b in bins for v in (w, w * y[here])]
+                total = w * y[here]
+                sums = [np.bincount(own, v, settings.max_bins) for own in bins[:, here] for v in (w, total)]
                 yield pd.DataFrame({"tree": [tree], "node": [wanted], "sums": [np.array(sums).tobytes()]})
 
     return histograms
@@ -172,15 +175,17 @@ def _grow(bins: np.ndarray, weight: np.ndarray, y: np.ndarray, settings: ForestS
     while len(weight) and depth < settings.max_depth:
         node = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(weight))))
         cells = _counted if len(weight) > DENSE * len(starts) else _sorted
+        first = node * settings.max_bins
         gain, feature, last = _best_splits(
-            (cells(node * settings.max_bins + b, weight, total) for b in bins),
+            (cells(first + b, weight, total) for b in bins),
             np.add.reduceat(weight, starts), np.add.reduceat(total, starts), settings,
         )
         np.add.at(gains, feature, gain)
         rows = np.flatnonzero(gain[node] > 0)
         node = node[rows]
         child = 2 * node + (bins[feature[node], rows] > last[node])
-        order = np.argsort(child, kind="stable")
+        # Numbers of 16 bits or less are sorted much faster.
+        order = np.argsort(child.astype(np.min_scalar_type(2 * len(starts))), kind="stable")
         rows, starts = rows[order], _starts(child[order])
         if len(rows):
             # A node needs rows for two leaves to be split again.

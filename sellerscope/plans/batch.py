@@ -7,12 +7,16 @@ what an uninterrupted one saw. A fresh run first withdraws the records of earlie
 With ``resume=True`` a stage is skipped when its record matches the current fingerprint
 and both folders carry Spark's ``_SUCCESS`` marker; a partly written folder has no
 marker, so it is never read, and the stage's next run replaces it.
+
+Segments and driver models need only the scores, so both are learned at the same time:
+the many short steps of the clustering leave room for the models.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +115,30 @@ class HealthBatch:
         if until == "health_scores" or until == "seller_month_metrics":
             return self._counts(monthly)
         scored = monthly.join(scores, ["seller_id", "order_month"])
+        if until == "interventions":
+            self._seller_tables(scored)
+            return self._counts(monthly)
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            models = pool.submit(self._driver_tables, scored)
+            snap, actions, segs = self._seller_tables(scored)
+            dashboard = self._table(
+                "dashboard_dataset", lambda: segments.dashboard_dataset(scored, snap, actions, segs, s)
+            )
+            importance, summaries = models.result()
+        if until == "regression_summaries":
+            return self._counts(monthly)
+        if not self._completed("report_payload"):
+            self._mark("report_payload", "writing")
+            write_reports(dashboard, scored, importance, summaries, self.report, self.fingerprint)
+            self._mark("report_payload", "done")
+            self.ran.append("report_payload")
+        else:
+            self.reused.append("report_payload")
+        return self._counts(monthly)
+
+    def _seller_tables(self, scored: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Write segments and the intervention list; return snapshot, actions and segments."""
+        s = self.settings
         snap_metrics = self.stages._keep(snapshot.snapshot_with_metrics(scored))
         snap = snap_metrics.select(*snapshot.SNAPSHOT_COLUMNS)
         actions = snapshot.seller_actions(snap, s)
@@ -123,25 +151,16 @@ class HealthBatch:
         seg_table = self._table("segment_merchants", learned)
         segs = seg_table.select("seller_id", "cluster_id", "segment")
         self._table("interventions", lambda: segments.interventions(snap, actions, segs))
-        if until == "interventions":
-            return self._counts(monthly)
-        dashboard = self._table(
-            "dashboard_dataset", lambda: segments.dashboard_dataset(scored, snap, actions, segs, s)
-        )
-        importance = self._table("feature_importance", lambda: drivers.feature_importance(scored, s))
+        return snap, actions, segs
+
+    def _driver_tables(self, scored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Write regressions and feature importance; return importance and regressions."""
+        s = self.settings
+        # The forest keeps every core busy, so what is short goes first.
         summaries = self._table(
             "regression_summaries", lambda: drivers.regression_summaries(drivers.regression_sample(scored, s), s)
         )
-        if until == "regression_summaries":
-            return self._counts(monthly)
-        if not self._completed("report_payload"):
-            self._mark("report_payload", "writing")
-            write_reports(dashboard, scored, importance, summaries, self.report, self.fingerprint)
-            self._mark("report_payload", "done")
-            self.ran.append("report_payload")
-        else:
-            self.reused.append("report_payload")
-        return self._counts(monthly)
+        return self._table("feature_importance", lambda: drivers.feature_importance(scored, s)), summaries
 
     def _counts(self, monthly: DataFrame) -> DataFrame:
         return monthly.agg(

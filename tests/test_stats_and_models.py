@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from sellerscope.config import DEFAULT
 from sellerscope.functions import stats
-from sellerscope.operators import drivers, explore, segments
+from sellerscope.operators import drivers, explore, forest, segments
 from sellerscope.sources import exports
 from sellerscope.sources.tables import MissingInputError, load_tables
 from tables import buyer, line, order, raw_tables, review
@@ -230,3 +234,10 @@ def test_large_seller_is_spread_over_tasks(spark, sf_small):
     by_buyer = [d for d in dealt if "customer_unique_id" in d.split("), ")[0]]
     by_month = [d for d in dealt if d.startswith("seller_id") and "order_month" in d.split("), ")[0]]
     assert by_buyer and by_month
+
+
+def test_forest_tasks_need_no_package_on_the_workers(tmp_path):
+    tasks = [forest._samples(DEFAULT.forest, 10, {}, set()), forest._grow_small(DEFAULT.forest, 10)]
+    code = "import pickle, sys; pickle.load(sys.stdin.buffer)"
+    # Isolated, so that only installed packages can be imported.
+    subprocess.run([sys.executable, "-I", "-c", code], input=cloudpickle.dumps(tasks), cwd=tmp_path, check=True)
