@@ -9,6 +9,8 @@ job and ``segment_merchants`` use the learned k-means segments.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerscope.operators import approx, asof, drivers, explore, facts, followup, forecast, outreach, reports, scoring, segments, snapshot, trends
@@ -439,12 +441,19 @@ def result_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The seven result tables from one set of shared stages; all name a seller's learned segment."""
     stages = _stages(spark, data_dir)
     v = SellerViews(stages, learned=True)
+    scored = stages.scored
+    # The forest learns while the sellers are clustered in many short steps.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        forest = pool.submit(drivers.feature_importance, scored)
+        merchants = segments.segment_merchants(v.snapshot, v.actions, v.segments)
+        summaries = drivers.regression_summaries(drivers.regression_sample(scored))
+        importance = forest.result()
     return {
         "seller_month_metrics": stages.monthly,
         "health_scores": stages.scores,
-        "segment_merchants": segments.segment_merchants(v.snapshot, v.actions, v.segments),
-        "feature_importance": drivers.feature_importance(stages.scored),
-        "regression_summaries": drivers.regression_summaries(drivers.regression_sample(stages.scored)),
+        "segment_merchants": merchants,
+        "feature_importance": importance,
+        "regression_summaries": summaries,
         "dashboard_dataset": v.dashboard,
         "interventions": segments.interventions(v.snapshot, v.actions, v.segments),
     }
