@@ -5,7 +5,9 @@ months from its earliest touched month on (age and momentum depend on earlier
 months, and a late order can renumber a buyer's later repeat orders). Rows of
 untouched sellers, and a touched seller's earlier months, stay as stored. The
 recomputation reads just the touched sellers' facts (semi-joins on seller_id),
-so its cost follows the size of the change, not the size of the history.
+so its cost follows the size of the change, not the size of the history. Once half
+of the sellers are touched, picking their rows moves more data than it saves, and
+the facts of all sellers are read.
 
 A stored table is kept in buckets of sellers (``store_seller_months``), and a merge
 reads and replaces only the buckets that hold a touched seller.
@@ -62,21 +64,29 @@ def changed_rows(stored: DataFrame, current: RawTables, settings: Settings = DEF
     return unchanged.unionByName(changed)
 
 
-def upsert_seller_months(stored: DataFrame, current: RawTables, arrived: RawTables | None = None,
-                         settings: Settings = DEFAULT) -> DataFrame:
-    """The stored table with touched sellers' months rewritten from their first touched month."""
-    if arrived is None:
-        return changed_rows(stored, current, settings)
-    first_month = first_touched_months(current, arrived)
-    sellers = first_month.select("seller_id")
-    # Facts of the touched sellers only: their lines, and the orders and reviews of those lines.
+def rows_of_sellers(current: RawTables, sellers: DataFrame) -> RawTables:
+    """The lines of some sellers, and the orders and reviews of those lines."""
     seller_lines = current.order_items.join(sellers, "seller_id", "left_semi")
     seller_orders = seller_lines.select("order_id").distinct()
-    scoped = current.replace(
+    return current.replace(
         order_items=seller_lines,
         order_headers=current.order_headers.join(seller_orders, "order_id", "left_semi"),
         order_reviews=current.order_reviews.join(seller_orders, "order_id", "left_semi"),
     )
+
+
+def upsert_seller_months(stored: DataFrame, current: RawTables, arrived: RawTables | None = None,
+                         settings: Settings = DEFAULT) -> DataFrame:
+    """The stored table with touched sellers' months rewritten from their first touched month."""
+    if arrived is None:
+        return changed_rows(stored, current, settings)
+    return rewrite_months(stored, current, cut(first_touched_months(current, arrived)), settings)
+
+
+def rewrite_months(stored: DataFrame, current: RawTables, first_month: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The stored table with the months of sellers in ``first_month`` rewritten from the month given there."""
+    few = 2 * first_month.count() < current.merchants.count()
+    scoped = rows_of_sellers(current, first_month.select("seller_id")) if few else current
     rebuilt = monthly_ops.seller_month_metrics(
         facts_ops.fact_rows(scoped, settings, places=False), settings, scoped.merchants
     )
@@ -109,10 +119,11 @@ def merge_seller_months(spark: SparkSession, location: str, current: RawTables,
     Returns the replaced buckets. The merged rows are complete before the first folder is
     replaced, so a merge that fails earlier changes nothing, and running it again is safe.
     """
-    touched = [r[0] for r in first_touched_months(current, arrived).select(_bucket(buckets)).distinct().collect()]
+    first_month = cut(first_touched_months(current, arrived))
+    touched = [r[0] for r in first_month.select(_bucket(buckets)).distinct().collect()]
     if touched:
         stored = spark.read.parquet(location).where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = cut(upsert_seller_months(stored, current, arrived, settings).withColumn("bucket", _bucket(buckets)))
+        merged = cut(rewrite_months(stored, current, first_month, settings).withColumn("bucket", _bucket(buckets)))
         writer = merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("bucket").parquet(location)
     return sorted(touched)

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from sellerscope.operators import explore, facts
+from sellerscope.operators import explore, facts, monthly
+from sellerscope.plans import incremental
 from tables import buyer, line, order, raw_tables, review
 
 
@@ -38,3 +39,11 @@ def test_returning_buyers_are_found_in_one_pass(large):
 
 def test_order_lines_are_dealt_out_by_order_once(large):
     assert _moves(facts.order_seller_rollup(large), "order_id") == 1
+
+
+def test_a_merge_that_touches_most_sellers_moves_no_more_than_a_rebuild(spark, large):
+    rebuilt = monthly.seller_month_metrics(facts.fact_rows(large, places=False), merchants=large.merchants)
+    moves = _moves(rebuilt, "order_id")
+    stored = spark.createDataFrame(rebuilt.collect(), rebuilt.schema)
+    merged = incremental.upsert_seller_months(stored, large, large)
+    assert _moves(merged, "order_id") == moves
